@@ -1,0 +1,58 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+from collections import Counter
+
+import duckdb
+
+TABLES = (
+    "dim_series",
+    "dim_date",
+    "fact_observation",
+    "observation_batches",
+    "series_catalog",
+    "feed_requests",
+    "feed_payloads",
+)
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 12)
+    if isinstance(v, decimal.Decimal):
+        return v.normalize()
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def normalized(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
+    cols, expected = duckdb_rows(tables_dir, sql)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    got = normalized(tuple(r) for r in spark_df.collect())
+    want = normalized(expected)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
