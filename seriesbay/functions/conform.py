@@ -30,7 +30,7 @@ def clean_series_id(c: Column) -> Column:
 
 def iso_date(c: Column) -> Column:
     """Date of text starting ``yyyy-mm-dd``; impossible dates and other text become null."""
-    return F.when(c.rlike(ISO_DATE_PREFIX), F.try_to_date(F.substring(c, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PREFIX), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
 def decimal_value(c: Column) -> Column:

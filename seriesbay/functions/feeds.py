@@ -1,8 +1,9 @@
 """Column expressions that read one landed response body.
 
-A body is processed whole inside one task with array higher-order functions (``split``,
-``filter``, ``transform``, ``exists``), so parsing needs no shuffle: the header, the column
-positions and the per-body choice of date format are all computed from the body's own line array.
+A body is processed inside one task: its lines come from ``split`` on line boundaries, the
+header and column positions from array functions over those lines, and data rows from exploding
+the lines. Lambdas here only ever refer to their own element; a lambda that referred to a
+per-body value would have that value's whole expression re-evaluated for every element.
 """
 
 from __future__ import annotations
@@ -129,26 +130,9 @@ def resolve_columns(header_fields: Column) -> Column:
     )
 
 
-def data_rows(lines: Column, header_line: Column, header_width: Column) -> Column:
-    """Array of struct(line_no, fields) for clean lines after the header.
-
-    Rows with more fields than the header are skipped; shorter rows are padded with nulls.
-    """
-    after = F.slice(lines, header_line + 1, F.greatest(F.size(lines), F.lit(0)))
-    split_rows = F.transform(
-        after, lambda line, i: F.struct((header_line + 1 + i).alias("line_no"), csv_fields(line).alias("fields"))
-    )
-    fitting = F.filter(split_rows, lambda r: F.size(r["fields"]) <= header_width)
-    return F.transform(
-        fitting,
-        lambda r: F.struct(
-            r["line_no"].alias("line_no"),
-            F.concat(
-                r["fields"],
-                F.array_repeat(F.lit(None).cast("string"), header_width - F.size(r["fields"])),
-            ).alias("fields"),
-        ),
-    )
+def pad_fields(fields: Column, width: Column) -> Column:
+    """Fields padded with nulls up to ``width`` entries."""
+    return F.concat(fields, F.array_repeat(F.lit(None).cast("string"), width - F.size(fields)))
 
 
 def field_text(fields: Column, pos: Column) -> Column:
@@ -159,12 +143,12 @@ def field_text(fields: Column, pos: Column) -> Column:
 def primary_date(text: Column) -> Column:
     """Date in the primary form (31 Jan 1990, any case); null otherwise."""
     normalized = F.regexp_replace(text, f"{WHITE_SPACE}+", " ")
-    return F.when(text.rlike(PRIMARY_DATE_SHAPE), F.try_to_date(normalized, F.lit(PRIMARY_DATE_FORMAT)))
+    return F.when(text.rlike(PRIMARY_DATE_SHAPE), F.try_to_date(normalized, PRIMARY_DATE_FORMAT))
 
 
 def fallback_date(text: Column) -> Column:
     """Date read day-first by the first fallback format that fits."""
-    return F.coalesce(*(F.try_to_date(text, F.lit(fmt)) for fmt in FALLBACK_DATE_FORMATS))
+    return F.coalesce(*(F.try_to_date(text, fmt) for fmt in FALLBACK_DATE_FORMATS))
 
 
 def feed_date(text: Column, body_uses_primary: Column) -> Column:

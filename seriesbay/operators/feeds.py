@@ -26,12 +26,11 @@ def distinct_attempts(payloads: DataFrame) -> DataFrame:
 
 
 def profile_attempts(payloads: DataFrame) -> DataFrame:
-    """Per distinct attempt, everything known about its body's layout.
+    """Per distinct attempt, the layout of its body.
 
     Columns: request_id, attempt, landed_at, body, is_html, lines, header_line, header_text,
-    header_fields, date_pos, series_pos, value_pos, resolved_by, rows (array of struct(line_no,
-    fields)), uses_primary_dates and outcome (usable, html or shape).
-    HTML bodies and bodies without a clean line have null header, resolution and rows.
+    header_fields, header_width, date_pos, series_pos, value_pos, resolved_by and outcome (usable,
+    html or shape). HTML bodies and bodies without a clean line have null header and resolution.
     """
     a = distinct_attempts(payloads)
     a = a.select(*ATTEMPT, "landed_at", "body", fx.is_html(F.col("body")).alias("is_html"))
@@ -40,59 +39,77 @@ def profile_attempts(payloads: DataFrame) -> DataFrame:
     a = a.withColumn("header_line", F.when(parsed, fx.header_position(F.col("lines"))))
     a = a.withColumn("header_text", F.try_element_at("lines", F.col("header_line")))
     a = a.withColumn("header_fields", fx.csv_fields(F.col("header_text")))
+    a = a.withColumn("header_width", F.size("header_fields"))
     a = a.withColumn("_r", F.when(parsed, fx.resolve_columns(F.col("header_fields"))))
     a = a.select("*", *(F.col(f"_r.{c}").alias(c) for c in ("date_pos", "series_pos", "value_pos", "resolved_by")))
-    a = a.drop("_r")
-    a = a.withColumn(
-        "rows", F.when(parsed, fx.data_rows(F.col("lines"), F.col("header_line"), F.size("header_fields")))
-    )
-    uses_primary = F.exists(
-        F.col("rows"), lambda r: fx.primary_date(fx.field_text(r["fields"], F.col("date_pos"))).isNotNull()
-    )
-    a = a.withColumn("uses_primary_dates", F.coalesce(uses_primary, F.lit(False)))
     outcome = (
         F.when(F.col("is_html"), F.lit(fx.HTML))
         .when(F.col("resolved_by") == "shape_error", F.lit(fx.SHAPE))
         .otherwise(F.lit(fx.USABLE))
     )
-    return a.withColumn("outcome", outcome)
+    return a.drop("_r").withColumn("outcome", outcome)
 
 
 def data_row_fields(profiles: DataFrame) -> DataFrame:
-    """One row per data row: request_id, attempt, line_no, fields, positions and the date choice."""
-    return profiles.select(
+    """One row per data line after a body's header: line_no (1-based among clean lines) and fields.
+
+    Lines with more fields than the header are skipped; shorter ones are padded with nulls.
+    Exploding keeps the request partitioning, so later per-body steps need no shuffle.
+    """
+    with_header = profiles.where(F.col("header_line").isNotNull())
+    lines = with_header.select(
         *ATTEMPT,
         "landed_at",
+        "header_line",
+        "header_width",
         "date_pos",
         "series_pos",
         "value_pos",
-        "uses_primary_dates",
-        F.explode("rows").alias("r"),
-    ).select(
+        "resolved_by",
+        F.posexplode("lines").alias("pos", "line"),
+    )
+    rows = lines.where(F.col("pos") + 1 > F.col("header_line")).select(
         *ATTEMPT,
         "landed_at",
-        F.col("r.line_no").cast("int").alias("line_no"),
-        F.col("r.fields").alias("fields"),
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        fx.csv_fields(F.col("line")).alias("fields"),
+        "header_width",
         "date_pos",
         "series_pos",
         "value_pos",
-        "uses_primary_dates",
+        "resolved_by",
+    )
+    return rows.where(F.size("fields") <= F.col("header_width")).withColumn(
+        "fields", fx.pad_fields(F.col("fields"), F.col("header_width"))
+    )
+
+
+def with_date_choice(rows: DataFrame) -> DataFrame:
+    """Adds date_text and uses_primary_dates: whether any row of the body has the primary date form.
+
+    The choice is made once per body by a window over the body's rows; rows arrive partitioned by
+    request, so the window only sorts within partitions.
+    """
+    per_body = Window.partitionBy(*ATTEMPT)
+    text = fx.field_text(F.col("fields"), F.col("date_pos"))
+    return rows.withColumn("date_text", text).withColumn(
+        "uses_primary_dates", F.bool_or(fx.primary_date(F.col("date_text")).isNotNull()).over(per_body)
     )
 
 
 def observation_rows(profiles: DataFrame) -> DataFrame:
-    """Typed rows of every data row: series_id, date_id, value and a null release_date.
+    """Typed rows of every data row of resolved bodies: series_id, date_id, value, null release_date.
 
     Incomplete rows are kept; dropping them is a later step.
     """
     resolved = profiles.where(F.col("resolved_by").isin("name", "position"))
-    rows = data_row_fields(resolved)
+    rows = with_date_choice(data_row_fields(resolved))
     return rows.select(
         *ATTEMPT,
         "line_no",
         "landed_at",
         fx.feed_series(F.try_element_at("fields", F.col("series_pos"))).alias("series_id"),
-        fx.feed_date(fx.field_text(F.col("fields"), F.col("date_pos")), F.col("uses_primary_dates")).alias("date_id"),
+        fx.feed_date(F.col("date_text"), F.col("uses_primary_dates")).alias("date_id"),
         fx.feed_value(fx.field_text(F.col("fields"), F.col("value_pos"))).alias("value"),
         F.lit(None).cast("date").alias("release_date"),
     )
@@ -144,13 +161,14 @@ def quarantine(profiles: DataFrame) -> DataFrame:
 
 def payload_profile(profiles: DataFrame) -> DataFrame:
     """Per attempt: HTML flag, clean line count, header position, resolution and data rows."""
-    return profiles.select(
+    counts = data_row_fields(profiles).groupBy(*ATTEMPT).agg(F.count(F.lit(1)).alias("_rows"))
+    return profiles.join(counts, ATTEMPT, "left").select(
         *ATTEMPT,
         "is_html",
         F.coalesce(F.size("lines"), F.lit(0)).cast("int").alias("clean_lines"),
         "header_line",
         "resolved_by",
-        F.size("rows").cast("int").alias("data_rows"),
+        F.when(F.col("header_line").isNotNull(), F.coalesce("_rows", F.lit(0))).cast("int").alias("data_rows"),
     )
 
 
@@ -198,12 +216,12 @@ def request_coverage(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 def requested_ranges(requests: DataFrame) -> DataFrame:
     """Per request and distinct asked code: the requested date range (dd/Mon/yyyy texts; now = request day)."""
     date_to = F.when(F.lower(F.trim("date_to")) == "now", F.to_date("requested_at")).otherwise(
-        F.try_to_date(F.col("date_to"), F.lit("d/MMM/yyyy"))
+        F.try_to_date(F.col("date_to"), "d/MMM/yyyy")
     )
     return requests.select(
         "request_id",
         F.explode(F.array_distinct("series_codes")).alias("series_id"),
-        F.try_to_date(F.col("date_from"), F.lit("d/MMM/yyyy")).alias("date_from"),
+        F.try_to_date(F.col("date_from"), "d/MMM/yyyy").alias("date_from"),
         date_to.alias("date_to"),
     ).where(F.col("series_id").isNotNull())
 
