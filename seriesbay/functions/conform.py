@@ -16,8 +16,9 @@ from seriesbay.schemas import VALUE_TYPE
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A calendar date at the start of the text, optionally followed by a T or a space and a time.
-ISO_DATE_PREFIX = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+# A calendar date at the start of the text; a T or a space and a time may follow it.
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_TIME_SEPARATORS = ("T", " ")
 
 # Stored values are decimal(20, 8): magnitudes of 10^12 or more do not fit.
 VALUE_LIMIT = 10**12
@@ -30,7 +31,9 @@ def clean_series_id(c: Column) -> Column:
 
 def iso_date(c: Column) -> Column:
     """Date of text starting ``yyyy-mm-dd``; impossible dates and other text become null."""
-    return F.when(c.rlike(ISO_DATE_PREFIX), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+    head = F.substring(c, 1, 10)
+    follows = (F.length(c) == 10) | F.substring(c, 11, 1).isin(*ISO_TIME_SEPARATORS)
+    return F.when(head.rlike(ISO_DATE) & follows, head.try_cast("date"))
 
 
 def decimal_value(c: Column) -> Column:

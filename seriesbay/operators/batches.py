@@ -75,7 +75,7 @@ def load_stamps(batches: DataFrame) -> DataFrame:
 
 
 def last_write_wins(rows: DataFrame, order: list[str]) -> DataFrame:
-    """One row per (series_id, date_id): the row greatest by ``order`` (e.g. load, then sequence).
+    """One row per (series_id, date_id): the row greatest by ``order`` (e.g. request, then line).
 
     A ``max`` over a struct led by the order columns; it combines map-side before the shuffle.
     """
@@ -84,10 +84,26 @@ def last_write_wins(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.groupBy(*KEY).agg(best).select(*KEY, *(F.col(f"_b.{c}").alias(c) for c in order + carried))
 
 
+def latest_delivery(rows: DataFrame, seq: str = "ingest_seq") -> DataFrame:
+    """One row per (series_id, date_id): the complete row with the greatest sequence number.
+
+    ``rows`` are conformed rows, complete or not. Incomplete rows get a null ordering, which
+    ``max_by`` ignores, and keys without any complete row are dropped after the aggregate. Not
+    filtering first matters: Spark would push such a filter below the projection and evaluate
+    every cleaning expression twice. ``max_by`` per column keeps fixed-width aggregation
+    buffers, so Spark uses its code-generated hash aggregate with map-side combining. Rows
+    sharing a sequence number are identical copies.
+    """
+    ordering = F.when(F.col("value").isNotNull(), F.col(seq))
+    carried = [c for c in rows.columns if c not in KEY and c != seq]
+    best = rows.groupBy(*KEY).agg(F.max(ordering).alias(seq), *(F.max_by(c, ordering).alias(c) for c in carried))
+    return best.where(F.col(seq).isNotNull() & F.col("series_id").isNotNull() & F.col("date_id").isNotNull())
+
+
 def batch_last_write_wins(batches: DataFrame) -> DataFrame:
     """Last delivered complete row per observation key, as upserting in delivery order would leave."""
-    rows = complete(conform_rows(batches)).select("series_id", "date_id", "ingest_seq", "value", "release_date", "load_id")
-    return last_write_wins(rows, ["ingest_seq"]).select(
+    rows = conform_rows(batches).select("series_id", "date_id", "ingest_seq", "value", "release_date", "load_id")
+    return latest_delivery(rows).select(
         "series_id", "date_id", "value", "release_date", "ingest_seq", "load_id"
     )
 

@@ -133,7 +133,7 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
         spark, tables_dir, "observation_batches", "fact_observation", "dim_series", "dim_date"
     )
     new_facts, loaded, verdicts = warehouse.apply_loads(b, facts, dim_series)
-    new_dates = warehouse.extend_date_dimension(dim_date, loaded.select("date_id"))
+    new_dates = warehouse.extend_date_dimension(dim_date, ops.complete(loaded).select("date_id"))
     report = verdicts.select(
         "load_id",
         "status",
