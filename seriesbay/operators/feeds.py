@@ -8,7 +8,7 @@ data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesbay.functions import feeds as fx
@@ -25,6 +25,17 @@ def distinct_attempts(payloads: DataFrame) -> DataFrame:
     return payloads.repartition("request_id").dropDuplicates(ATTEMPT)
 
 
+def _pinned(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated once per row.
+
+    Spark does not share array expressions built from lambdas between the expressions that use
+    them, so a body's line array would otherwise be rebuilt at every use. Exploding a
+    one-element array (one output row per input row, nulls kept) makes the value a plain column
+    for every later step.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def profile_attempts(payloads: DataFrame) -> DataFrame:
     """Per distinct attempt, the layout of its body.
 
@@ -34,13 +45,13 @@ def profile_attempts(payloads: DataFrame) -> DataFrame:
     """
     a = distinct_attempts(payloads)
     a = a.select(*ATTEMPT, "landed_at", "body", fx.is_html(F.col("body")).alias("is_html"))
-    a = a.withColumn("lines", F.when(F.col("body").isNotNull(), fx.clean_lines(F.col("body"))))
+    a = _pinned(a, "lines", F.when(F.col("body").isNotNull(), fx.clean_lines(F.col("body"))))
     parsed = ~F.col("is_html") & (F.coalesce(F.size("lines"), F.lit(0)) > 0)
-    a = a.withColumn("header_line", F.when(parsed, fx.header_position(F.col("lines"))))
+    a = _pinned(a, "header_line", F.when(parsed, fx.header_position(F.col("lines"))))
     a = a.withColumn("header_text", F.try_element_at("lines", F.col("header_line")))
     a = a.withColumn("header_fields", fx.csv_fields(F.col("header_text")))
     a = a.withColumn("header_width", F.size("header_fields"))
-    a = a.withColumn("_r", F.when(parsed, fx.resolve_columns(F.col("header_fields"))))
+    a = _pinned(a, "_r", F.when(F.col("header_line").isNotNull(), fx.resolve_columns(F.col("header_fields"))))
     a = a.select("*", *(F.col(f"_r.{c}").alias(c) for c in ("date_pos", "series_pos", "value_pos", "resolved_by")))
     outcome = (
         F.when(F.col("is_html"), F.lit(fx.HTML))
@@ -53,11 +64,19 @@ def profile_attempts(payloads: DataFrame) -> DataFrame:
 def data_row_fields(profiles: DataFrame) -> DataFrame:
     """One row per data line after a body's header: line_no (1-based among clean lines) and fields.
 
-    Lines with more fields than the header are skipped; shorter ones are padded with nulls.
-    Exploding keeps the request partitioning, so later per-body steps need no shuffle.
+    Lines with more fields than the header are skipped; shorter ones are padded with nulls. Each
+    row also carries the column positions and ``uses_primary_dates``, whether any data row of the
+    body has a date in the primary form; the form is chosen once per body, before exploding, so
+    no window or shuffle is needed. Exploding keeps the request partitioning.
     """
-    with_header = profiles.where(F.col("header_line").isNotNull())
-    lines = with_header.select(
+    b = _pinned(profiles.where(F.col("header_line").isNotNull()), "line_fields", F.transform("lines", fx.csv_fields))
+    data = F.filter(
+        F.slice("line_fields", F.col("header_line") + 1, F.greatest(F.size("line_fields"), F.lit(1))),
+        lambda f: F.size(f) <= F.col("header_width"),
+    )
+    uses_primary = F.exists(data, lambda f: fx.primary_date(fx.field_text(f, F.col("date_pos"))).isNotNull())
+    b = b.withColumn("uses_primary_dates", F.coalesce(uses_primary, F.lit(False)))
+    rows = b.select(
         *ATTEMPT,
         "landed_at",
         "header_line",
@@ -66,34 +85,22 @@ def data_row_fields(profiles: DataFrame) -> DataFrame:
         "series_pos",
         "value_pos",
         "resolved_by",
-        F.posexplode("lines").alias("pos", "line"),
+        "uses_primary_dates",
+        F.posexplode("line_fields").alias("pos", "fields"),
     )
-    rows = lines.where(F.col("pos") + 1 > F.col("header_line")).select(
+    kept = rows.where((F.col("pos") + 1 > F.col("header_line")) & (F.size("fields") <= F.col("header_width")))
+    return kept.select(
         *ATTEMPT,
         "landed_at",
         (F.col("pos") + 1).cast("int").alias("line_no"),
-        fx.csv_fields(F.col("line")).alias("fields"),
+        fx.pad_fields(F.col("fields"), F.col("header_width")).alias("fields"),
         "header_width",
         "date_pos",
         "series_pos",
         "value_pos",
         "resolved_by",
-    )
-    return rows.where(F.size("fields") <= F.col("header_width")).withColumn(
-        "fields", fx.pad_fields(F.col("fields"), F.col("header_width"))
-    )
-
-
-def with_date_choice(rows: DataFrame) -> DataFrame:
-    """Adds date_text and uses_primary_dates: whether any row of the body has the primary date form.
-
-    The choice is made once per body by a window over the body's rows; rows arrive partitioned by
-    request, so the window only sorts within partitions.
-    """
-    per_body = Window.partitionBy(*ATTEMPT)
-    text = fx.field_text(F.col("fields"), F.col("date_pos"))
-    return rows.withColumn("date_text", text).withColumn(
-        "uses_primary_dates", F.bool_or(fx.primary_date(F.col("date_text")).isNotNull()).over(per_body)
+        "uses_primary_dates",
+        fx.field_text(F.col("fields"), F.col("date_pos")).alias("date_text"),
     )
 
 
@@ -103,7 +110,7 @@ def observation_rows(profiles: DataFrame) -> DataFrame:
     Incomplete rows are kept; dropping them is a later step.
     """
     resolved = profiles.where(F.col("resolved_by").isin("name", "position"))
-    rows = with_date_choice(data_row_fields(resolved))
+    rows = data_row_fields(resolved)
     return rows.select(
         *ATTEMPT,
         "line_no",

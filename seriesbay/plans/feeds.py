@@ -52,7 +52,7 @@ def column_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _resolved_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = _profiles(spark, tables_dir).where(F.col("resolved_by").isin("name", "position"))
-    return ops.with_date_choice(ops.data_row_fields(p))
+    return ops.data_row_fields(p)
 
 
 def date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
