@@ -55,4 +55,7 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str) -> None:
     want = normalized(expected)
     missing = want - got
     extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, e.g. {str(list(missing)[:3])[:600]}; "
+        f"{sum(extra.values())} rows extra, e.g. {str(list(extra)[:3])[:600]}"
+    )
