@@ -16,7 +16,7 @@ from seriesbay.functions.conform import clean_series_id
 from seriesbay.operators import batches as ops
 from seriesbay.operators import quality, warehouse
 from seriesbay.operators.facts import repair_fact_keys
-from seriesbay.plans.store import write_version
+from seriesbay.plans.store import new_version, write_version
 from seriesbay.session import work_dir
 from seriesbay.sources.tables import read_table, read_tables, write_and_reload
 
@@ -126,14 +126,21 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
 
     Loads with an oversized value or an unknown series are rejected whole. Accepted loads upsert
     by key (last write wins), stamped with their receipt time, and add their unseen dates to
-    dim_date. All tables and the per-load report (status and conformed row count) are written
-    to a new version folder that is committed only after every write succeeded.
+    dim_date. The delivered rows are conformed once into a staging table; the verdicts and the
+    winning rows are staged too, so every later table reads typed Parquet instead of cleaning
+    text again. All tables and the per-load report (status and conformed row count) are then
+    written to a new version folder, committed only after every write succeeded.
     """
     b, facts, dim_series, dim_date = read_tables(
         spark, tables_dir, "observation_batches", "fact_observation", "dim_series", "dim_date"
     )
-    new_facts, loaded, verdicts = warehouse.apply_loads(b, facts, dim_series)
-    new_dates = warehouse.extend_date_dimension(dim_date, ops.complete(loaded).select("date_id"))
+    root = out_root or work_dir(spark, "warehouse_load")
+    staging = f"{root}/staging-{new_version()}"
+    conformed = write_and_reload(spark, ops.conform_rows(b), staging, "conformed_rows")
+    verdicts = write_and_reload(spark, ops.load_verdicts(conformed, dim_series), staging, "load_verdicts")
+    winners = write_and_reload(
+        spark, warehouse.load_winners(warehouse.accepted_only(conformed, verdicts)), staging, "load_winners"
+    )
     report = verdicts.select(
         "load_id",
         "status",
@@ -141,7 +148,12 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
     )
     folder = write_version(
         spark,
-        out_root or work_dir(spark, "warehouse_load"),
-        {"fact_observation": new_facts, "dim_date": new_dates, "dim_series": dim_series, "load_report": report},
+        root,
+        {
+            "fact_observation": warehouse.upsert_facts(facts, winners),
+            "dim_date": warehouse.extend_date_dimension(dim_date, winners.select("date_id")),
+            "dim_series": dim_series,
+            "load_report": report,
+        },
     )
     return spark.read.parquet(f"{folder}/fact_observation.parquet")
