@@ -159,31 +159,50 @@ def revision_log(batches: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def load_verdicts(rows: DataFrame, dim_series: DataFrame) -> DataFrame:
-    """Per load: rows_in, rows_kept and status (rejected_value, rejected_series or accepted).
+def load_key_summary(rows: DataFrame) -> DataFrame:
+    """Per (load_id, series_id, date_id) of conformed rows: rows_in, rows_kept and any oversized value.
 
-    The series check joins each load's distinct series codes, not its rows, to the catalog.
+    Every per-load check is derived from this one aggregate, so the rows are cleaned and
+    shuffled once however many checks use them.
     """
     kept = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
-    sizes = rows.groupBy("load_id").agg(
+    return rows.groupBy("load_id", *KEY).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(kept).alias("rows_kept"),
+        F.bool_or("oversized").alias("oversized"),
+    )
+
+
+def verdicts_from_summary(summary: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """Per load: rows_in, rows_kept and status (rejected_value, rejected_series or accepted).
+
+    The series check joins each load's distinct kept series codes, not its rows, to the catalog.
+    """
+    sizes = summary.groupBy("load_id").agg(
+        F.sum("rows_in").alias("rows_in"),
+        F.sum("rows_kept").alias("rows_kept"),
         F.bool_or("oversized").alias("_oversized"),
     )
-    load_series = rows.where(kept).select("load_id", "series_id").distinct()
+    load_series = summary.where(F.col("rows_kept") > 0).select("load_id", "series_id").distinct()
     unknown = (
         load_series.join(dim_series.select("series_id").distinct(), "series_id", "left_anti")
         .select("load_id")
         .distinct()
         .withColumn("_unknown", F.lit(True))
     )
-    verdict = sizes.join(unknown, "load_id", "left")
     status = (
         F.when(F.col("_oversized"), F.lit("rejected_value"))
         .when(F.col("_unknown").isNotNull(), F.lit("rejected_series"))
         .otherwise(F.lit("accepted"))
     )
-    return verdict.select("load_id", "rows_in", "rows_kept", status.alias("status"))
+    return sizes.join(unknown, "load_id", "left").select(
+        "load_id", F.col("rows_in").cast("bigint"), F.col("rows_kept").cast("bigint"), status.alias("status")
+    )
+
+
+def load_verdicts(rows: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """Per load verdicts of conformed rows (see ``verdicts_from_summary``)."""
+    return verdicts_from_summary(load_key_summary(rows), dim_series)
 
 
 def load_audit_trail(batches: DataFrame, facts: DataFrame, dim_series: DataFrame) -> DataFrame:
@@ -192,9 +211,11 @@ def load_audit_trail(batches: DataFrame, facts: DataFrame, dim_series: DataFrame
     A key is new for the first accepted load that brings it when the fact table lacks it; every
     later accepted load revises it.
     """
-    rows = conform_rows(batches)
-    verdicts = load_verdicts(rows, dim_series)
-    load_keys = complete(rows).select("load_id", *KEY).distinct()
+    # The summary feeds several branches; a reliable checkpoint (in spark.checkpoint.dir) computes
+    # it once, where column pruning would otherwise give each branch its own copy of the work.
+    summary = load_key_summary(conform_rows(batches)).checkpoint(eager=True)
+    verdicts = verdicts_from_summary(summary, dim_series)
+    load_keys = summary.where(F.col("rows_kept") > 0).select("load_id", *KEY)
     accepted = verdicts.where(F.col("status") == "accepted").select("load_id")
     first_load = load_keys.join(accepted, "load_id", "left_semi").groupBy(*KEY).agg(F.min("load_id").alias("load_id"))
     new_keys = first_load.join(facts.select(*KEY).distinct(), KEY, "left_anti")
@@ -206,8 +227,8 @@ def load_audit_trail(batches: DataFrame, facts: DataFrame, dim_series: DataFrame
     new = F.when(is_accepted, F.coalesce("_new", F.lit(0))).otherwise(F.lit(0))
     return out.select(
         "load_id",
-        F.col("rows_in").cast("bigint"),
-        F.col("rows_kept").cast("bigint"),
+        "rows_in",
+        "rows_kept",
         "status",
         keys.cast("bigint").alias("keys"),
         new.cast("bigint").alias("keys_new"),
