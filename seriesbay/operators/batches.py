@@ -234,3 +234,48 @@ def load_audit_trail(batches: DataFrame, facts: DataFrame, dim_series: DataFrame
         new.cast("bigint").alias("keys_new"),
         F.when(is_accepted, keys - new).otherwise(F.lit(0)).cast("bigint").alias("keys_revised"),
     )
+
+
+def load_rejections(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """Per rejected load: its status, how many values were too large, and the unknown series codes.
+
+    Explains each rejection so the delivery can be fixed: ``oversized_values`` counts rows whose
+    value is a finite number too large to store; ``unknown_series`` lists, sorted, the kept
+    series codes missing from the catalog.
+    """
+    rows = conform_rows(batches)
+    verdicts = load_verdicts(rows, dim_series).where(F.col("status") != "accepted")
+    kept = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
+    oversized = rows.groupBy("load_id").agg(F.count_if("oversized").alias("oversized_values"))
+    unknown = (
+        rows.where(kept)
+        .select("load_id", "series_id")
+        .distinct()
+        .join(dim_series.select("series_id").distinct(), "series_id", "left_anti")
+        .groupBy("load_id")
+        .agg(F.array_sort(F.collect_list("series_id")).alias("unknown_series"))
+    )
+    return verdicts.join(oversized, "load_id", "left").join(unknown, "load_id", "left").select(
+        "load_id",
+        "status",
+        F.col("oversized_values").cast("bigint"),
+        F.coalesce("unknown_series", F.array().cast("array<string>")).alias("unknown_series"),
+    )
+
+
+def series_revision_summary(batches: DataFrame) -> DataFrame:
+    """Per series: delivered keys, keys delivered with differing values, and the largest spread.
+
+    A key is revised when its complete deliveries carry two or more distinct values; its spread is
+    the largest minus the smallest delivered value. Exact copies count once.
+    """
+    rows = complete(conform_rows(batches))
+    per_key = rows.groupBy(*KEY).agg(
+        F.count_distinct("value").alias("_values"),
+        (F.max("value") - F.min("value")).alias("_spread"),
+    )
+    return per_key.groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("keys_delivered"),
+        F.count_if(F.col("_values") >= 2).alias("keys_revised"),
+        F.max("_spread").cast("decimal(21,8)").alias("max_spread"),
+    )

@@ -157,3 +157,14 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
         },
     )
     return spark.read.parquet(f"{folder}/fact_observation.parquet")
+
+
+def load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rejected load: why it was rejected (oversized values, unknown series codes)."""
+    b, dim_series = read_tables(spark, tables_dir, "observation_batches", "dim_series")
+    return ops.load_rejections(b, dim_series)
+
+
+def series_revision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per series: delivered keys, revised keys and the largest spread of delivered values."""
+    return ops.series_revision_summary(_batches(spark, tables_dir))
