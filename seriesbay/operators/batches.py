@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesbay.functions.conform import conformed_observation_columns, oversized_value
+from seriesbay.operators.columns import pinned_struct
 from seriesbay.operators.facts import repair_fact_keys
 
 KEY = ["series_id", "date_id"]
@@ -21,16 +22,11 @@ REQUIRED = ["series_id", "date_id", "value"]
 def conform_rows(batches: DataFrame) -> DataFrame:
     """Typed rows: load_id, ingest_seq, received_at, series_id, date_id, value, release_date, oversized.
 
-    Unreadable text becomes null; ``oversized`` flags a finite value too large to store.
+    Unreadable text becomes null; ``oversized`` flags a finite value too large to store. The
+    cleaning expressions are evaluated once per row even when later filters test their results.
     """
-    cols = conformed_observation_columns()
-    return batches.select(
-        "load_id",
-        "ingest_seq",
-        "received_at",
-        *(c.alias(name) for name, c in cols.items()),
-        oversized_value(F.col("value")).alias("oversized"),
-    )
+    cols = {**conformed_observation_columns(), "oversized": oversized_value(F.col("value"))}
+    return pinned_struct(batches, ["load_id", "ingest_seq", "received_at"], cols)
 
 
 def complete(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesbay.functions import feeds as fx
+from seriesbay.operators.columns import pinned, pinned_struct
 from seriesbay.operators.facts import repair_fact_keys
 
 ATTEMPT = ["request_id", "attempt"]
@@ -25,17 +26,6 @@ def distinct_attempts(payloads: DataFrame) -> DataFrame:
     return payloads.repartition("request_id").dropDuplicates(ATTEMPT)
 
 
-def _pinned(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated once per row.
-
-    Spark does not share array expressions built from lambdas between the expressions that use
-    them, so a body's line array would otherwise be rebuilt at every use. Exploding a
-    one-element array (one output row per input row, nulls kept) makes the value a plain column
-    for every later step.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def profile_attempts(payloads: DataFrame) -> DataFrame:
     """Per distinct attempt, the layout of its body.
 
@@ -45,13 +35,13 @@ def profile_attempts(payloads: DataFrame) -> DataFrame:
     """
     a = distinct_attempts(payloads)
     a = a.select(*ATTEMPT, "landed_at", "body", fx.is_html(F.col("body")).alias("is_html"))
-    a = _pinned(a, "lines", F.when(F.col("body").isNotNull(), fx.clean_lines(F.col("body"))))
+    a = pinned(a, "lines", F.when(F.col("body").isNotNull(), fx.clean_lines(F.col("body"))))
     parsed = ~F.col("is_html") & (F.coalesce(F.size("lines"), F.lit(0)) > 0)
-    a = _pinned(a, "header_line", F.when(parsed, fx.header_position(F.col("lines"))))
+    a = pinned(a, "header_line", F.when(parsed, fx.header_position(F.col("lines"))))
     a = a.withColumn("header_text", F.try_element_at("lines", F.col("header_line")))
     a = a.withColumn("header_fields", fx.csv_fields(F.col("header_text")))
     a = a.withColumn("header_width", F.size("header_fields"))
-    a = _pinned(a, "_r", F.when(F.col("header_line").isNotNull(), fx.resolve_columns(F.col("header_fields"))))
+    a = pinned(a, "_r", F.when(F.col("header_line").isNotNull(), fx.resolve_columns(F.col("header_fields"))))
     a = a.select("*", *(F.col(f"_r.{c}").alias(c) for c in ("date_pos", "series_pos", "value_pos", "resolved_by")))
     outcome = (
         F.when(F.col("is_html"), F.lit(fx.HTML))
@@ -69,7 +59,8 @@ def data_row_fields(profiles: DataFrame) -> DataFrame:
     body has a date in the primary form; the form is chosen once per body, before exploding, so
     no window or shuffle is needed. Exploding keeps the request partitioning.
     """
-    b = _pinned(profiles.where(F.col("header_line").isNotNull()), "line_fields", F.transform("lines", fx.csv_fields))
+    with_header = profiles.where(F.col("header_line").isNotNull()).drop("body", "header_text", "header_fields")
+    b = pinned(with_header, "line_fields", F.transform("lines", fx.csv_fields)).drop("lines")
     data = F.filter(
         F.slice("line_fields", F.col("header_line") + 1, F.greatest(F.size("line_fields"), F.lit(1))),
         lambda f: F.size(f) <= F.col("header_width"),
@@ -111,15 +102,16 @@ def observation_rows(profiles: DataFrame) -> DataFrame:
     """
     resolved = profiles.where(F.col("resolved_by").isin("name", "position"))
     rows = data_row_fields(resolved)
-    return rows.select(
-        *ATTEMPT,
-        "line_no",
-        "landed_at",
-        fx.feed_series(F.try_element_at("fields", F.col("series_pos"))).alias("series_id"),
-        fx.feed_date(F.col("date_text"), F.col("uses_primary_dates")).alias("date_id"),
-        fx.feed_value(fx.field_text(F.col("fields"), F.col("value_pos"))).alias("value"),
-        F.lit(None).cast("date").alias("release_date"),
+    typed = pinned_struct(
+        rows,
+        [*ATTEMPT, "line_no", "landed_at"],
+        {
+            "series_id": fx.feed_series(F.try_element_at("fields", F.col("series_pos"))),
+            "date_id": fx.feed_date(F.col("date_text"), F.col("uses_primary_dates")),
+            "value": fx.feed_value(fx.field_text(F.col("fields"), F.col("value_pos"))),
+        },
     )
+    return typed.withColumn("release_date", F.lit(None).cast("date"))
 
 
 def with_chosen_attempt(profiles: DataFrame) -> DataFrame:
@@ -151,7 +143,10 @@ def first_good_payload(profiles: DataFrame) -> DataFrame:
 
 def parsed_observations(profiles: DataFrame) -> DataFrame:
     """Complete typed rows of each request's chosen attempt, with landed_at of that attempt."""
-    chosen = with_chosen_attempt(profiles).where(F.col("attempt") == F.col("chosen_attempt"))
+    # Only the line array is needed from here on; carrying whole bodies through the per-request
+    # window and the explode of lines would copy each body once per line.
+    narrow = profiles.drop("body", "header_text", "header_fields")
+    chosen = with_chosen_attempt(narrow).where(F.col("attempt") == F.col("chosen_attempt"))
     return observation_rows(chosen).dropna(subset=["series_id", "date_id", "value"])
 
 
