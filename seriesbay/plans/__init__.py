@@ -12,11 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """SQL stating the result of job ``name``, or None when there is none."""
     path = SQL_DIR / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
