@@ -173,14 +173,15 @@ def freshness_by_source(
 def approx_distinct_series_per_source(dim_series: DataFrame, facts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per source: exact catalog size and a HyperLogLog estimate of its series holding data.
 
-    Fact rows are matched to the catalog and sketched per source; partial sketches combine
-    map-side, so no distinct set of (source, series) pairs is ever shuffled. The estimate is
-    capped at the catalog count, which it can never truly exceed.
+    Fact rows are first reduced to their series (combined map-side, so a series with very many
+    rows sends one row per map task), then matched to the catalog and sketched per source. The
+    estimate is capped at the catalog count, which it can never truly exceed.
     """
     catalog = _catalog(dim_series, "source")
     sizes = catalog.groupBy("source").agg(F.count(F.lit(1)).alias("catalog_series"))
     with_data = (
         facts.select("series_id")
+        .distinct()
         .join(catalog, "series_id", "inner")
         .groupBy("source")
         .agg(F.approx_count_distinct("series_id", rsd).alias("_approx"))

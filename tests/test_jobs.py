@@ -60,3 +60,38 @@ def test_views_read_tables_as_they_are(spark, scratch, sf001):
     extra.write.mode("append").parquet(table_path(folder, "fact_observation"))
     assert spark.table("vw_data_freshness").count() == before["vw_data_freshness"] + 1
     assert spark.table("vw_latest_value_per_series").count() == before["vw_latest_value_per_series"]
+
+
+def test_approximate_reports_within_stated_error(spark, sf001):
+    import math
+
+    from seriesbay.plans import reports
+
+    dim_series, facts = read_tables(spark, sf001, "dim_series", "fact_observation")
+    approx = {r.source: (r.catalog_series, r.approx_with_data) for r in reports.approx_distinct_series_per_source(spark, sf001).collect()}
+    with_data = facts.select("series_id").distinct().join(dim_series.select("series_id", "source"), "series_id")
+    exact = {r.source: r["count"] for r in with_data.groupBy("source").count().collect()}
+    sizes = {r.source: r["count"] for r in dim_series.groupBy("source").count().collect()}
+    assert set(approx) == set(sizes)
+    for source, (catalog_series, estimate) in approx.items():
+        assert catalog_series == sizes[source]
+        assert estimate <= catalog_series
+        assert abs(estimate - exact.get(source, 0)) <= 0.05 * exact.get(source, 0)
+
+    ages = (
+        facts.groupBy("series_id").agg(F.max("date_id").alias("d"))
+        .join(dim_series.select("series_id", "source"), "series_id")
+        .select("source", F.datediff(F.lit(dt.date(2026, 12, 31)), "d").alias("age"))
+    )
+    by_source = {}
+    for r in ages.collect():
+        by_source.setdefault(r.source, []).append(r.age)
+    for r in reports.approx_staleness_quantiles(spark, sf001).collect():
+        values = sorted(by_source[r.source])
+        n = len(values)
+        assert r.series_with_data == n
+        slack = math.ceil(0.01 * n)
+        for q, got in ((0.5, r.p50_days), (0.9, r.p90_days), (0.99, r.p99_days)):
+            target = max(0, math.ceil(q * n) - 1)
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(i - target) for i in ranks) <= slack
