@@ -95,3 +95,24 @@ def test_approximate_reports_within_stated_error(spark, sf001):
             target = max(0, math.ceil(q * n) - 1)
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(i - target) for i in ranks) <= slack
+
+
+def test_refresh_from_landed_files(spark, odd, scratch):
+    import os
+    import tempfile
+
+    from seriesbay.sources.landed_files import landed_attempts, scan_payload_folder
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    payloads = read_tables(spark, odd, "feed_payloads")[0].dropDuplicates(["request_id", "attempt"]).collect()
+    for p in payloads:
+        if p.body:
+            with open(os.path.join(folder, f"{p.request_id}.{p.attempt}.txt"), "w", encoding="utf-8", newline="") as out:
+                out.write(p.body)
+    scanned = {(r.request_id, r.attempt): r.body for r in scan_payload_folder(spark, folder).collect()}
+    assert scanned == {(p.request_id, p.attempt): p.body for p in payloads if p.body}
+    from_files = refresh.run_refresh(spark, odd, out_root=f"{scratch}/files", payloads=landed_attempts(spark, folder))
+    # A folder has no row for a null or empty body, so compare with the table without those attempts.
+    non_empty = read_tables(spark, odd, "feed_payloads")[0].where(F.length("body") > 0)
+    from_table = refresh.run_refresh(spark, odd, out_root=f"{scratch}/table", payloads=non_empty)
+    assert _rows(from_files.facts.drop("fetched_at")) == _rows(from_table.facts.drop("fetched_at"))
