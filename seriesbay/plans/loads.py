@@ -108,7 +108,7 @@ def date_dimension_rebuild(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def fact_key_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the fact table with one row per key; returns the written table."""
-    repaired = repair_fact_keys(read_table(spark, tables_dir, "fact_observation"))
+    repaired = warehouse.clustered(repair_fact_keys(read_table(spark, tables_dir, "fact_observation")))
     return write_and_reload(spark, repaired, out_dir or work_dir(spark, "fact_key_repair"), "fact_observation")
 
 
