@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesbay.functions import feeds as fx
+from seriesbay.functions.calendar import utc_date
 from seriesbay.operators.columns import pinned, pinned_struct
 from seriesbay.operators.facts import repair_fact_keys
 
@@ -216,8 +217,11 @@ def request_coverage(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def requested_ranges(requests: DataFrame) -> DataFrame:
-    """Per request and distinct asked code: the requested date range (dd/Mon/yyyy texts; now = request day)."""
-    date_to = F.when(F.lower(F.trim("date_to")) == "now", F.to_date("requested_at")).otherwise(
+    """Per request and distinct asked code: the requested date range.
+
+    Dates are dd/Mon/yyyy texts; ``now`` means the UTC date of the request.
+    """
+    date_to = F.when(F.lower(F.trim("date_to")) == "now", utc_date(F.col("requested_at"))).otherwise(
         F.try_to_date(F.col("date_to"), "d/MMM/yyyy")
     )
     return requests.select(

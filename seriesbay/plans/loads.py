@@ -21,7 +21,7 @@ from seriesbay.session import work_dir
 from seriesbay.sources.tables import read_table, read_tables, write_and_reload
 
 # Load time stamped by a one-off upsert whose rows carry no receipt time of their own.
-UPSERT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0)
+UPSERT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
