@@ -94,8 +94,9 @@ def series_key_stats(facts: DataFrame) -> DataFrame:
 
 
 def _series_history(facts: DataFrame) -> DataFrame:
-    # One shuffle by series: the key repair and the per-series window share the partitioning.
-    return repair_fact_keys(facts.repartition("series_id"))
+    # Keys are repaired first (copies combine map-side), then the window shuffles by series; a
+    # series then holds at most one row per calendar day, however many copies it had.
+    return repair_fact_keys(facts)
 
 
 def recency_rank(facts: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Operators over landed feed responses (``feed_payloads``: one row per request attempt).
 
 Each body is parsed inside one task by the column expressions of ``seriesbay.functions.feeds``.
-The only shuffles are the removal of exact copies and the choice of one attempt per request;
-both partition by request, and a request has a handful of attempts, so no group grows with the
-data.
+The only shuffles are the removal of exact copies (combined map-side first) and the grouping of
+the distinct attempts by request; a request has a handful of attempts, so no group grows with
+the data.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ ATTEMPT = ["request_id", "attempt"]
 def distinct_attempts(payloads: DataFrame) -> DataFrame:
     """One row per (request_id, attempt); landed copies are identical, any one is kept.
 
-    Partitioned by request so that choosing an attempt per request needs no further shuffle.
+    Copies collapse map-side before any shuffle, so even a request landed many times over never
+    sends all its copies to one task. The distinct attempts (a handful per request) are then
+    partitioned by request, so choosing an attempt per request needs no further shuffle.
     """
-    return payloads.repartition("request_id").dropDuplicates(ATTEMPT)
+    return payloads.dropDuplicates(ATTEMPT).repartition("request_id")
 
 
 def profile_attempts(payloads: DataFrame) -> DataFrame:
