@@ -38,19 +38,13 @@ def repair_fact_keys(facts: DataFrame) -> DataFrame:
 def newest_rows(facts: DataFrame, n: int) -> DataFrame:
     """Repaired facts of each series' n newest dates, with rn 1 (newest) .. n.
 
-    ``dense_rank() <= n`` is planned as a partial ``WindowGroupLimit`` before the shuffle, so at
-    most n dates per series leave each map task, whatever the size of the series. Repeated keys
-    among them are repaired after the shuffle without another exchange.
+    Keys are repaired first, so copies of a row combine map-side whatever their number. The
+    ``row_number() <= n`` filter then plans as a partial ``WindowGroupLimit`` before the shuffle
+    by series: at most n rows per series leave each map task, whatever the size of the series.
     """
     newest_first = Window.partitionBy("series_id").orderBy(F.col("date_id").desc())
-    top = facts.withColumn("_dr", F.dense_rank().over(newest_first)).where(F.col("_dr") <= n)
-    return top.groupBy(*KEY).agg(_winner(), F.max("_dr").cast("int").alias("rn")).select(
-        *KEY,
-        F.col("_w.value").alias("value"),
-        F.col("_w.release_date").alias("release_date"),
-        F.col("_w.fetched_at").alias("fetched_at"),
-        "rn",
-    )
+    ranked = repair_fact_keys(facts).withColumn("rn", F.row_number().over(newest_first).cast("int"))
+    return ranked.where(F.col("rn") <= n)
 
 
 def latest_rows(facts: DataFrame) -> DataFrame:

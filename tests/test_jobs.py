@@ -116,3 +116,18 @@ def test_refresh_from_landed_files(spark, odd, scratch):
     non_empty = read_tables(spark, odd, "feed_payloads")[0].where(F.length("body") > 0)
     from_table = refresh.run_refresh(spark, odd, out_root=f"{scratch}/table", payloads=non_empty)
     assert _rows(from_files.facts.drop("fetched_at")) == _rows(from_table.facts.drop("fetched_at"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_views_equal_jobs(spark, data_root, folder):
+    from seriesbay.plans import reports
+
+    tables_dir = f"{data_root}/{folder}"
+    refresh.publish_views(spark, tables_dir)
+    pairs = {
+        "vw_latest_value_per_series": reports.latest_value_per_series,
+        "vw_change_vs_prev_period": reports.change_vs_prev_period,
+        "vw_data_freshness": reports.data_freshness,
+    }
+    for view, job in pairs.items():
+        assert _rows(spark.table(view)) == _rows(job(spark, tables_dir)), view
