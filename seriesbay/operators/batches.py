@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from seriesbay.functions.conform import conformed_observation_columns, oversized_value
 from seriesbay.operators.columns import pinned_struct
 from seriesbay.operators.facts import repair_fact_keys
+from seriesbay.session import checkpointed
 
 KEY = ["series_id", "date_id"]
 REQUIRED = ["series_id", "date_id", "value"]
@@ -209,7 +210,7 @@ def load_audit_trail(batches: DataFrame, facts: DataFrame, dim_series: DataFrame
     """
     # The summary feeds several branches; a reliable checkpoint (in spark.checkpoint.dir) computes
     # it once, where column pruning would otherwise give each branch its own copy of the work.
-    summary = load_key_summary(conform_rows(batches)).checkpoint(eager=True)
+    summary = checkpointed(load_key_summary(conform_rows(batches)))
     verdicts = verdicts_from_summary(summary, dim_series)
     load_keys = summary.where(F.col("rows_kept") > 0).select("load_id", *KEY)
     accepted = verdicts.where(F.col("status") == "accepted").select("load_id")

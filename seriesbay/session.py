@@ -50,3 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/seriesbay/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """``df`` computed once and saved under the shared checkpoint folder (lineage cut).
+
+    Uses a reliable checkpoint, which survives the loss of executors. When the session names
+    the folder only in its settings, the context is pointed at that same folder first.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{checkpoint_dir(spark)}/checkpoints")
+    return df.checkpoint(eager=True)
