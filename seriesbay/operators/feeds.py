@@ -237,11 +237,17 @@ def requested_ranges(requests: DataFrame) -> DataFrame:
 def series_extract(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """Stored observations of each request's codes within its date range.
 
-    Facts are repaired per key first, then joined on series and filtered by range.
+    A range join done as an equi-join on (series, year): each request range is expanded to the
+    calendar years it covers (a few dozen at most) and each repaired fact carries its year, so a
+    fact meets only the requests whose range touches its year, never every request for its
+    series. The exact range is checked after the join.
     """
-    ranges = requested_ranges(requests)
-    stored = repair_fact_keys(facts.join(ranges.select("series_id").distinct(), "series_id", "left_semi"))
-    joined = stored.join(ranges, "series_id", "inner")
+    ranges = requested_ranges(requests).withColumn(
+        "year", F.explode(F.sequence(F.year("date_from"), F.year("date_to")))
+    )
+    wanted = ranges.select("series_id").distinct()
+    stored = repair_fact_keys(facts.join(wanted, "series_id", "left_semi")).withColumn("year", F.year("date_id"))
+    joined = stored.join(ranges, ["series_id", "year"], "inner")
     return joined.where(F.col("date_id").between(F.col("date_from"), F.col("date_to"))).select(
         "request_id", "series_id", "date_id", "value"
     )
