@@ -47,20 +47,28 @@ def oversized_value(c: Column) -> Column:
 
     Such a value would silently become null; loads use this flag to fail instead.
     """
+    return value_and_overflow(c)[1]
+
+
+def value_and_overflow(c: Column) -> tuple[Column, Column]:
+    """The stored value of decimal text and whether it is a number too large to store.
+
+    Number-shaped text fails the decimal(20, 8) cast only by overflow, so both come from one
+    trim, one shape test and one cast.
+    """
     text = strip_ws(c)
-    wide = text.try_cast("decimal(38,8)")
-    return F.coalesce(
-        text.rlike(DECIMAL_TEXT) & (wide.isNull() | (F.abs(wide) >= F.lit(VALUE_LIMIT))),
-        F.lit(False),
-    )
+    number_like = text.rlike(DECIMAL_TEXT)
+    value = F.when(number_like, text.try_cast(VALUE_TYPE))
+    return value, F.coalesce(number_like & value.isNull(), F.lit(False))
 
 
-def conformed_observation_columns(batch_cols: dict[str, Column] | None = None) -> dict[str, Column]:
-    """Typed columns of a delivered observation row, keyed by output name."""
+def conformed_observation_columns() -> dict[str, Column]:
+    """Typed columns of a delivered observation row, plus the oversized flag, keyed by name."""
+    value, oversized = value_and_overflow(F.col("value"))
     return {
         "series_id": clean_series_id(F.col("series_id")),
         "date_id": iso_date(F.col("date_id")),
-        "value": decimal_value(F.col("value")),
+        "value": value,
         "release_date": iso_date(F.col("release_date")),
-        **(batch_cols or {}),
+        "oversized": oversized,
     }
