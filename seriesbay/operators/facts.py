@@ -63,18 +63,25 @@ def latest_rows(facts: DataFrame) -> DataFrame:
 
 
 def latest_and_previous(facts: DataFrame) -> DataFrame:
-    """Per series: latest_date, latest_value, fetched_at, prev_date, prev_value (null if one fact)."""
-    top2 = newest_rows(facts, 2)
-
-    def pick(rank: int, field: str) -> Column:
-        return F.max(F.when(F.col("rn") == rank, F.struct(F.col(field).alias("v")))).getField("v")
-
-    return top2.groupBy("series_id").agg(
-        pick(1, "date_id").alias("latest_date"),
-        pick(1, "value").alias("latest_value"),
-        pick(1, "fetched_at").alias("fetched_at"),
-        pick(2, "date_id").alias("prev_date"),
-        pick(2, "value").alias("prev_value"),
+    """Per series: latest_date, latest_value, fetched_at, prev_date, prev_value (null if one fact).
+
+    Two aggregates that combine map-side, so no fact row is shuffled and copies of a row cost
+    nothing: the newest repaired fact is a ``max`` over (date, load time, value); the previous
+    one is the same ``max`` over the facts dated before that newest date. The newest dates are
+    one row per series, which adaptive execution broadcasts when small.
+    """
+    newest = F.max(F.struct("date_id", "fetched_at", "value")).alias("_n")
+    latest = facts.groupBy("series_id").agg(newest)
+    cutoff = latest.select("series_id", F.col("_n.date_id").alias("_latest_date"))
+    older = facts.join(cutoff, "series_id").where(F.col("date_id") < F.col("_latest_date"))
+    previous = older.groupBy("series_id").agg(newest.alias("_p"))
+    return latest.join(previous, "series_id", "left").select(
+        "series_id",
+        F.col("_n.date_id").alias("latest_date"),
+        F.col("_n.value").alias("latest_value"),
+        F.col("_n.fetched_at").alias("fetched_at"),
+        F.col("_p.date_id").alias("prev_date"),
+        F.col("_p.value").alias("prev_value"),
     )
 
 

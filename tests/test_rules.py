@@ -200,8 +200,10 @@ def test_plans_stay_in_the_jvm_and_limit_before_shuffle(spark, sf001):
     from seriesbay.sources.tables import read_table
 
     f = read_table(spark, sf001, "fact_observation")
-    plan = reporting.change_vs_prev_period(f)._jdf.queryExecution().executedPlan().toString()
+    plan = reporting.top_n_per_series(f, 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = reporting.change_vs_prev_period(f)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "partial_max" in plan
     for df in (reporting.latest_with_change(_series(spark, ["A"]), f), batches.batch_last_write_wins(read_table(spark, sf001, "observation_batches"))):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
