@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesbay.functions.conform import conformed_observation_columns
-from seriesbay.operators.columns import pinned_struct
+from seriesbay.operators.columns import pinned_struct, spread
 from seriesbay.operators.facts import repair_fact_keys
 from seriesbay.session import checkpointed
 
@@ -26,7 +26,7 @@ def conform_rows(batches: DataFrame) -> DataFrame:
     Unreadable text becomes null; ``oversized`` flags a finite value too large to store. The
     cleaning expressions are evaluated once per row even when later filters test their results.
     """
-    return pinned_struct(batches, ["load_id", "ingest_seq", "received_at"], conformed_observation_columns())
+    return pinned_struct(spread(batches), ["load_id", "ingest_seq", "received_at"], conformed_observation_columns())
 
 
 def complete(rows: DataFrame) -> DataFrame:

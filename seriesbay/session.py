@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     # Target size of shuffle partitions after adaptive coalescing; keeps tasks large enough to
     # be efficient and small enough to avoid spilling on big tables.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Small shuffled inputs still spread over all cores (feed bodies are CPU-heavy per row).
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
