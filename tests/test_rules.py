@@ -207,3 +207,17 @@ def test_plans_stay_in_the_jvm_and_limit_before_shuffle(spark, sf001):
     for df in (reporting.latest_with_change(_series(spark, ["A"]), f), batches.batch_last_write_wins(read_table(spark, sf001, "observation_batches"))):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_pinned_and_spread_keep_every_row(spark):
+    from pyspark.sql import functions as F
+
+    from seriesbay.operators.columns import pinned, pinned_struct, spread
+
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k int, s string")
+    once = pinned(df, "u", F.upper("s"))
+    assert sorted((r.k, r.u) for r in once.collect()) == [(1, "A"), (2, None), (3, "C")]
+    typed = pinned_struct(df, ["k"], {"n": F.length("s")})
+    assert sorted((r.k, r.n) for r in typed.collect()) == [(1, 1), (2, None), (3, 1)]
+    spread_df = spread(df.coalesce(1))
+    assert spread_df.rdd.getNumPartitions() >= 1 and spread_df.count() == 3
