@@ -192,3 +192,78 @@ def test_attempt_choice_and_parse(spark, landed):
         (r.request_id, r.attempt, r.line_no, r.series_id, r.date_id, r.value) for r in feeds.feed_parse(spark, tables_dir).collect()
     )
     assert got_rows == want_rows
+
+
+def _chosen(parsed):
+    by_request = {}
+    for (rid, att), p in parsed.items():
+        by_request.setdefault(rid, []).append((att, p[0]))
+    return {rid: min((a for a, o in atts if o == "usable"), default=None) for rid, atts in by_request.items()}
+
+
+def test_profile_quarantine_and_summaries(spark, landed):
+    tables_dir, payloads, parsed = landed
+    bodies = {(p.request_id, p.attempt): p for p in payloads}
+    profile = {
+        (r.request_id, r.attempt): (r.is_html, r.clean_lines, r.header_line, r.resolved_by, r.data_rows)
+        for r in feeds.payload_profile(spark, tables_dir).collect()
+    }
+    want_profile = {}
+    for k, p in parsed.items():
+        body = bodies[k].body
+        lines = clean_lines(body) if body is not None else []
+        has_header = p[1] is not None
+        want_profile[k] = (
+            is_html(body),
+            len(lines),
+            p[1],
+            p[2][3] if has_header else None,
+            len(p[3]) if has_header else None,
+        )
+    assert profile == want_profile
+
+    quarantined = {(r.request_id, r.attempt): (r.reason, r.preview) for r in feeds.payload_quarantine(spark, tables_dir).collect()}
+    want_q = {
+        k: (p[0], bodies[k].body[:200].replace("\n", " "))
+        for k, p in parsed.items()
+        if p[0] != "usable"
+    }
+    assert quarantined == want_q
+
+    requests = read_table(spark, tables_dir, "feed_requests").collect()
+    chosen = _chosen(parsed)
+    returned = {}
+    for rid, att in chosen.items():
+        if att is not None:
+            returned[rid] = {s for _, _, s, d, v in parsed[(rid, att)][3] if s is not None and d is not None and v is not None}
+    want_cov = {}
+    for r in requests:
+        if chosen.get(r.request_id) is not None:
+            asked = {c for c in r.series_codes if c is not None}
+            got = returned[r.request_id]
+            want_cov[r.request_id] = (len(asked), len(got), sorted(asked - got), sorted(got - asked))
+    coverage = {
+        r.request_id: (r.asked, r.returned, list(r.missing_codes), list(r.unasked_codes))
+        for r in feeds.request_coverage(spark, tables_dir).collect()
+    }
+    assert coverage == want_cov
+
+    runs = {}
+    for r in requests:
+        atts = [(a, p[0]) for (rid, a), p in parsed.items() if rid == r.request_id]
+        run = runs.setdefault(r.run_id, [0, 0, 0, 0, 0, 0, 0])
+        run[0] += 1
+        if not atts:
+            run[3] += 1
+        elif any(o == "usable" for _, o in atts):
+            run[1] += 1
+        else:
+            run[2] += 1
+        run[4] += len(atts)
+        run[5] += sum(o == "html" for _, o in atts)
+        run[6] += sum(o == "shape" for _, o in atts)
+    summary = {
+        r.run_id: [r.requests, r.ok_requests, r.failed_requests, r.unanswered_requests, r.attempts, r.html_attempts, r.shape_attempts]
+        for r in feeds.run_summary(spark, tables_dir).collect()
+    }
+    assert summary == runs
