@@ -267,3 +267,24 @@ def test_profile_quarantine_and_summaries(spark, landed):
         for r in feeds.run_summary(spark, tables_dir).collect()
     }
     assert summary == runs
+
+
+def test_refresh_run_matches_step_by_step_loads(spark, landed):
+    from seriesbay.plans import catalog, refresh
+
+    tables_dir, payloads, parsed = landed
+    seeded = {r.series_id for r in catalog.series_seed(spark, tables_dir).collect()}
+    landed_at = {(p.request_id, p.attempt): p.landed_at for p in payloads}
+    chosen = _chosen(parsed)
+    winners = {}
+    for rid in sorted(r for r, a in chosen.items() if a is not None):
+        rows = [(n, s, d, v) for n, _, s, d, v in parsed[(rid, chosen[rid])][3] if s is not None and d is not None and v is not None]
+        if not rows or any(s not in seeded for _, s, _, _ in rows):
+            continue
+        for _, s, d, v in sorted(rows):
+            winners[(s, d)] = (v, landed_at[(rid, chosen[rid])])
+    facts = read_table(spark, tables_dir, "fact_observation").collect()
+    want = Counter(tuple(f) for f in facts if (f.series_id, f.date_id) not in winners)
+    want.update((s, d, v, None, ts) for (s, d), (v, ts) in winners.items())
+    got = Counter(tuple(r) for r in refresh.refresh_run(spark, tables_dir).collect())
+    assert got == want
