@@ -18,6 +18,8 @@ from seriesbay.session import checkpointed
 
 KEY = ["series_id", "date_id"]
 REQUIRED = ["series_id", "date_id", "value"]
+# Columns a delivered batch must carry, even when all of a column's values are null.
+DELIVERED_COLUMNS = ["load_id", "ingest_seq", "received_at", "series_id", "date_id", "value", "release_date"]
 
 
 def conform_rows(batches: DataFrame) -> DataFrame:
@@ -26,6 +28,9 @@ def conform_rows(batches: DataFrame) -> DataFrame:
     Unreadable text becomes null; ``oversized`` flags a finite value too large to store. The
     cleaning expressions are evaluated once per row even when later filters test their results.
     """
+    missing = [c for c in DELIVERED_COLUMNS if c not in batches.columns]
+    if missing:
+        raise ValueError(f"observation batch lacks required columns: {', '.join(missing)}")
     return pinned_struct(spread(batches), ["load_id", "ingest_seq", "received_at"], conformed_observation_columns())
 
 

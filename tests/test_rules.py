@@ -221,3 +221,9 @@ def test_pinned_and_spread_keep_every_row(spark):
     assert sorted((r.k, r.n) for r in typed.collect()) == [(1, 1), (2, None), (3, 1)]
     spread_df = spread(df.coalesce(1))
     assert spread_df.rdd.getNumPartitions() >= 1 and spread_df.count() == 3
+
+
+def test_batch_without_release_date_column_is_refused(spark):
+    rows = spark.createDataFrame([(1, 1, dt.datetime(2025, 1, 1), "A", "2024-01-31", "1")], "load_id bigint, ingest_seq bigint, received_at timestamp, series_id string, date_id string, value string")
+    with pytest.raises(ValueError, match="release_date"):
+        batches.conform_rows(rows)
