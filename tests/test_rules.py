@@ -227,3 +227,14 @@ def test_batch_without_release_date_column_is_refused(spark):
     rows = spark.createDataFrame([(1, 1, dt.datetime(2025, 1, 1), "A", "2024-01-31", "1")], "load_id bigint, ingest_seq bigint, received_at timestamp, series_id string, date_id string, value string")
     with pytest.raises(ValueError, match="release_date"):
         batches.conform_rows(rows)
+
+
+@pytest.mark.parametrize(
+    "text,expected",
+    [(" ABC", "ABC"), ("ABC\t", "ABC"), (" ABC　", "ABC"), ("abc", "abc"), ("A B", "A B"), ("", None), (" \t ", None), (None, None)],
+)
+def test_series_id_conform(spark, text, expected):
+    rows = batches.conform_rows(_batch(spark, [(1, text, "2024-01-31", "1")])).collect()
+    assert rows[0].series_id == expected
+    again = batches.conform_rows(_batch(spark, [(1, rows[0].series_id, "2024-01-31", "1")])).collect()
+    assert again[0].series_id == expected
