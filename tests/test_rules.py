@@ -231,7 +231,7 @@ def test_batch_without_release_date_column_is_refused(spark):
 
 @pytest.mark.parametrize(
     "text,expected",
-    [(" ABC", "ABC"), ("ABC\t", "ABC"), (" ABC　", "ABC"), ("abc", "abc"), ("A B", "A B"), ("", None), (" \t ", None), (None, None)],
+    [(" ABC", "ABC"), ("ABC\t", "ABC"), ("\u00a0ABC\u3000", "ABC"), ("abc", "abc"), ("A B", "A B"), ("", None), (" \t ", None), (None, None)],
 )
 def test_series_id_conform(spark, text, expected):
     rows = batches.conform_rows(_batch(spark, [(1, text, "2024-01-31", "1")])).collect()
