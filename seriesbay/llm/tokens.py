@@ -64,6 +64,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             start = end
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z."""
+    return _LOWER[data]
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and length of every word, and the words' bounds by text."""
     solid = ~_SPACE[data]
@@ -94,7 +99,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 def words(column: pa.Array) -> Words:
     """Hashes of all words of a string column."""
     data, offsets = text_bytes(column)
-    data = _LOWER[data]
+    data = lowered(data)
     starts, lengths, bounds = word_spans(data, offsets)
     return Words(span_hashes(data, starts, lengths), bounds)
 
