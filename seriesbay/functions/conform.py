@@ -16,6 +16,9 @@ from seriesbay.schemas import VALUE_TYPE
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A number of zeros only, whatever its exponent.
+ZERO_TEXT = r"^[+-]?[0.]+([eE].*)?$"
+
 # A calendar date at the start of the text; a T or a space and a time may follow it.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_TIME_SEPARATORS = ("T", " ")
@@ -38,8 +41,7 @@ def iso_date(c: Column) -> Column:
 
 def decimal_value(c: Column) -> Column:
     """Trimmed decimal text rounded half up to 8 places; tokens, non-numbers and overflow are null."""
-    text = strip_ws(c)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(VALUE_TYPE))
+    return value_and_overflow(c)[0]
 
 
 def oversized_value(c: Column) -> Column:
@@ -51,15 +53,16 @@ def oversized_value(c: Column) -> Column:
 
 
 def value_and_overflow(c: Column) -> tuple[Column, Column]:
-    """The stored value of decimal text and whether it is a number too large to store.
+    """The stored value of decimal text and whether it is a number of 10^12 or more.
 
-    Number-shaped text fails the decimal(20, 8) cast only by overflow, so both come from one
-    trim, one shape test and one cast.
+    A number just below 10^12 that only rounding to eight places lifts to it can't be stored
+    either: its value is null, so its row counts as incomplete, but it isn't too large.
     """
     text = strip_ws(c)
     number_like = text.rlike(DECIMAL_TEXT)
-    value = F.when(number_like, text.try_cast(VALUE_TYPE))
-    return value, F.coalesce(number_like & value.isNull(), F.lit(False))
+    value = F.when(number_like, F.coalesce(text.try_cast(VALUE_TYPE), F.when(text.rlike(ZERO_TEXT), F.lit(0).cast(VALUE_TYPE))))
+    below = F.abs(text.try_cast("decimal(38,20)")) < VALUE_LIMIT
+    return value, F.coalesce(number_like & value.isNull() & ~F.coalesce(below, F.lit(False)), F.lit(False))
 
 
 def conformed_observation_columns() -> dict[str, Column]:

@@ -36,8 +36,9 @@ PREVIEW_CHARS = 200
 HEADER_SCAN_LINES = 200
 HEADER_NAMES = ("DATE", "SERIES", "VALUE")
 
-# Commas outside double quotes separate fields.
-CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field behind its comma: text and quoted stretches; an unclosed quote runs to the line's end. The
+# possessive quantifiers never go back, so long lines take linear time and no stack.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
 
 # Primary feed date form: day, English month abbreviation and four-digit year, e.g. 31 Jan 1990.
 PRIMARY_DATE_SHAPE = rf"^[0-9]{{1,2}}{WHITE_SPACE}+[A-Za-z]{{3}}{WHITE_SPACE}+[0-9]{{4}}$"
@@ -101,7 +102,7 @@ def _unquote(field: Column) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """Fields of one CSV line: split at unquoted commas, quotes removed, empty fields null."""
-    return F.transform(F.split(line, CSV_FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1)), _unquote)
 
 
 def header_names(fields: Column) -> Column:

@@ -25,19 +25,3 @@ def pinned_struct(df: DataFrame, keep: list[str], columns: dict[str, Column]) ->
         *keep, *(F.col(f"_p.{n}").alias(n) for n in columns)
     )
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over all cores when its input has fewer partitions than cores.
-
-    Cleaning text is CPU-bound per row; a table stored as one or a few Parquet row groups would
-    otherwise be cleaned by one task. Inputs with many files already have enough partitions and
-    are left alone, so this adds no shuffle at scale; streams keep their own partitioning.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without direct access to the context (Spark Connect)
-        return df
-    return df.repartition(cores) if partitions < cores else df

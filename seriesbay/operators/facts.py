@@ -65,17 +65,11 @@ def latest_rows(facts: DataFrame) -> DataFrame:
 def latest_and_previous(facts: DataFrame) -> DataFrame:
     """Per series: latest_date, latest_value, fetched_at, prev_date, prev_value (null if one fact).
 
-    Two aggregates that combine map-side, so no fact row is shuffled and copies of a row cost
-    nothing: the newest repaired fact is a ``max`` over (date, load time, value); the previous
-    one is the same ``max`` over the facts dated before that newest date. The newest dates are
-    one row per series, which adaptive execution broadcasts when small.
+    One scan: keys are repaired, and of each series only the two newest rows per map task leave
+    for the series' task, however long its history is.
     """
-    newest = F.max(F.struct("date_id", "fetched_at", "value")).alias("_n")
-    latest = facts.groupBy("series_id").agg(newest)
-    cutoff = latest.select("series_id", F.col("_n.date_id").alias("_latest_date"))
-    older = facts.join(cutoff, "series_id").where(F.col("date_id") < F.col("_latest_date"))
-    previous = older.groupBy("series_id").agg(newest.alias("_p"))
-    return latest.join(previous, "series_id", "left").select(
+    row = lambda rn: F.max(F.when(F.col("rn") == rn, F.struct("date_id", "value", "fetched_at")))
+    return newest_rows(facts, 2).groupBy("series_id").agg(row(1).alias("_n"), row(2).alias("_p")).select(
         "series_id",
         F.col("_n.date_id").alias("latest_date"),
         F.col("_n.value").alias("latest_value"),

@@ -1,14 +1,13 @@
 """Operators over landed feed responses (``feed_payloads``: one row per request attempt).
 
-Each body is parsed inside one task by the column expressions of ``seriesbay.functions.feeds``.
-The only shuffles are the removal of exact copies (combined map-side first) and the grouping of
-the distinct attempts by request; a request has a handful of attempts, so no group grows with
-the data.
+Each body is parsed in the task that reads it, by the column expressions of
+``seriesbay.functions.feeds``. Landed copies of an attempt are removed afterwards, from the narrow
+results, so bodies are never shuffled; only the quarantine, which keeps them, moves the unusable ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesbay.functions import feeds as fx
@@ -19,25 +18,17 @@ from seriesbay.operators.facts import repair_fact_keys
 ATTEMPT = ["request_id", "attempt"]
 
 
-def distinct_attempts(payloads: DataFrame) -> DataFrame:
-    """One row per (request_id, attempt); landed copies are identical, any one is kept.
-
-    Copies collapse map-side before any shuffle, so even a request landed many times over never
-    sends all its copies to one task. The distinct attempts (a handful per request) are then
-    partitioned by request, so choosing an attempt per request needs no further shuffle.
-    """
-    return payloads.dropDuplicates(ATTEMPT).repartition("request_id")
+ROW = [*ATTEMPT, "line_no"]
 
 
 def profile_attempts(payloads: DataFrame) -> DataFrame:
-    """Per distinct attempt, the layout of its body.
+    """Per landed attempt, copies included, the layout of its body.
 
     Columns: request_id, attempt, landed_at, body, is_html, lines, header_line, header_text,
     header_fields, header_width, date_pos, series_pos, value_pos, resolved_by and outcome (usable,
     html or shape). HTML bodies and bodies without a clean line have null header and resolution.
     """
-    a = distinct_attempts(payloads)
-    a = a.select(*ATTEMPT, "landed_at", "body", fx.is_html(F.col("body")).alias("is_html"))
+    a = payloads.select(*ATTEMPT, "landed_at", "body", fx.is_html(F.col("body")).alias("is_html"))
     a = pinned(a, "lines", F.when(F.col("body").isNotNull(), fx.clean_lines(F.col("body"))))
     parsed = ~F.col("is_html") & (F.coalesce(F.size("lines"), F.lit(0)) > 0)
     a = pinned(a, "header_line", F.when(parsed, fx.header_position(F.col("lines"))))
@@ -60,7 +51,7 @@ def data_row_fields(profiles: DataFrame) -> DataFrame:
     Lines with more fields than the header are skipped; shorter ones are padded with nulls. Each
     row also carries the column positions and ``uses_primary_dates``, whether any data row of the
     body has a date in the primary form; the form is chosen once per body, before exploding, so
-    no window or shuffle is needed. Exploding keeps the request partitioning.
+    no window or shuffle is needed. Rows of landed copies repeat.
     """
     with_header = profiles.where(F.col("header_line").isNotNull()).drop("body", "header_text", "header_fields")
     b = pinned(with_header, "line_fields", F.transform("lines", fx.csv_fields)).drop("lines")
@@ -101,7 +92,7 @@ def data_row_fields(profiles: DataFrame) -> DataFrame:
 def observation_rows(profiles: DataFrame) -> DataFrame:
     """Typed rows of every data row of resolved bodies: series_id, date_id, value, null release_date.
 
-    Incomplete rows are kept; dropping them is a later step.
+    Incomplete rows are kept; dropping them is a later step. Rows of landed copies repeat.
     """
     resolved = profiles.where(F.col("resolved_by").isin("name", "position"))
     rows = data_row_fields(resolved)
@@ -117,23 +108,15 @@ def observation_rows(profiles: DataFrame) -> DataFrame:
     return typed.withColumn("release_date", F.lit(None).cast("date"))
 
 
-def with_chosen_attempt(profiles: DataFrame) -> DataFrame:
-    """Profiles plus, per request, chosen_attempt (smallest usable) and last_error.
-
-    ``profiles`` comes partitioned by request, so this window adds no shuffle.
-    """
-    per_request = Window.partitionBy("request_id")
-    usable = F.col("outcome") == fx.USABLE
-    last_outcome = F.max(F.struct("attempt", "outcome")).over(per_request).getField("outcome")
-    return profiles.withColumn("chosen_attempt", F.min(F.when(usable, F.col("attempt"))).over(per_request)).withColumn(
-        "last_error", F.when(F.col("chosen_attempt").isNull(), last_outcome)
-    )
+def attempt_outcomes(profiles: DataFrame) -> DataFrame:
+    """One narrow row per attempt: request_id, attempt and outcome."""
+    return profiles.select(*ATTEMPT, "outcome").dropDuplicates(ATTEMPT)
 
 
-def first_good_payload(profiles: DataFrame) -> DataFrame:
+def first_good_payload(outcomes: DataFrame) -> DataFrame:
     """Per request: chosen attempt, outcome ok or failed, and the last attempt's error if failed."""
     usable = F.col("outcome") == fx.USABLE
-    return profiles.groupBy("request_id").agg(
+    return outcomes.groupBy("request_id").agg(
         F.min(F.when(usable, F.col("attempt"))).cast("int").alias("chosen_attempt"),
         F.max(F.struct("attempt", "outcome")).getField("outcome").alias("_last"),
     ).select(
@@ -144,13 +127,21 @@ def first_good_payload(profiles: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_chosen(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The complete typed rows of each request's first usable attempt, each once."""
+    chosen = first_good_payload(outcomes).select("request_id", F.col("chosen_attempt").alias("attempt"))
+    return rows.dropna(subset=["series_id", "date_id", "value"]).join(chosen, ATTEMPT, "left_semi").dropDuplicates(ROW)
+
+
 def parsed_observations(profiles: DataFrame) -> DataFrame:
     """Complete typed rows of each request's chosen attempt, with landed_at of that attempt."""
-    # Only the line array is needed from here on; carrying whole bodies through the per-request
-    # window and the explode of lines would copy each body once per line.
-    narrow = profiles.drop("body", "header_text", "header_fields")
-    chosen = with_chosen_attempt(narrow).where(F.col("attempt") == F.col("chosen_attempt"))
-    return observation_rows(chosen).dropna(subset=["series_id", "date_id", "value"])
+    return rows_of_chosen(observation_rows(profiles), attempt_outcomes(profiles))
+
+
+def staged_profiles(profiles: DataFrame) -> DataFrame:
+    """What later steps need of each attempt: the body if it's unusable, else its lines."""
+    usable = F.col("outcome") == fx.USABLE
+    return profiles.withColumn("body", F.when(~usable, F.col("body"))).withColumn("lines", F.when(usable, F.col("lines")))
 
 
 def quarantine(profiles: DataFrame) -> DataFrame:
@@ -161,25 +152,26 @@ def quarantine(profiles: DataFrame) -> DataFrame:
         F.col("outcome").alias("reason"),
         fx.preview(F.col("body")).alias("preview"),
         "body",
-    )
+    ).dropDuplicates(ATTEMPT)
 
 
 def payload_profile(profiles: DataFrame) -> DataFrame:
     """Per attempt: HTML flag, clean line count, header position, resolution and data rows."""
-    counts = data_row_fields(profiles).groupBy(*ATTEMPT).agg(F.count(F.lit(1)).alias("_rows"))
-    return profiles.join(counts, ATTEMPT, "left").select(
+    after_header = F.slice("lines", F.col("header_line") + 1, F.greatest(F.size("lines"), F.lit(1)))
+    data_rows = F.size(F.filter(after_header, lambda line: F.size(fx.csv_fields(line)) <= F.col("header_width")))
+    return profiles.select(
         *ATTEMPT,
         "is_html",
         F.coalesce(F.size("lines"), F.lit(0)).cast("int").alias("clean_lines"),
         "header_line",
         "resolved_by",
-        F.when(F.col("header_line").isNotNull(), F.coalesce("_rows", F.lit(0))).cast("int").alias("data_rows"),
-    )
+        F.when(F.col("header_line").isNotNull(), data_rows).cast("int").alias("data_rows"),
+    ).dropDuplicates(ATTEMPT)
 
 
 def run_summary(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per refresh run: requests ok, failed or unanswered, and attempts by failure reason."""
-    per_request = profiles.groupBy("request_id").agg(
+    per_request = attempt_outcomes(profiles).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("outcome") == fx.HTML).alias("html_attempts"),
         F.count_if(F.col("outcome") == fx.SHAPE).alias("shape_attempts"),
@@ -200,7 +192,7 @@ def run_summary(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def request_coverage(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per successful request: asked codes the response lacked, and returned codes not asked for."""
-    status = first_good_payload(profiles).where(F.col("outcome") == "ok").select("request_id")
+    status = first_good_payload(attempt_outcomes(profiles)).where(F.col("outcome") == "ok").select("request_id")
     returned = (
         parsed_observations(profiles)
         .groupBy("request_id")

@@ -18,36 +18,36 @@ def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def html_reject(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per distinct attempt: whether its body is a web page rather than data."""
     payloads = read_table(spark, tables_dir, "feed_payloads")
-    return payloads.dropDuplicates(ops.ATTEMPT).select(*ops.ATTEMPT, fx.is_html(F.col("body")).alias("is_html"))
+    return payloads.select(*ops.ATTEMPT, fx.is_html(F.col("body")).alias("is_html")).dropDuplicates(ops.ATTEMPT)
 
 
 def payload_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-line preview of each web-page body, for error messages."""
-    payloads = read_table(spark, tables_dir, "feed_payloads").dropDuplicates(ops.ATTEMPT)
-    return payloads.where(fx.is_html(F.col("body"))).select(*ops.ATTEMPT, fx.preview(F.col("body")).alias("preview"))
+    payloads = read_table(spark, tables_dir, "feed_payloads").where(fx.is_html(F.col("body")))
+    return payloads.select(*ops.ATTEMPT, fx.preview(F.col("body")).alias("preview")).dropDuplicates(ops.ATTEMPT)
 
 
 def line_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-null body split into clean, non-blank lines."""
     payloads = read_table(spark, tables_dir, "feed_payloads").where(F.col("body").isNotNull())
-    return payloads.dropDuplicates(ops.ATTEMPT).select(*ops.ATTEMPT, fx.clean_lines(F.col("body")).alias("lines"))
+    return payloads.select(*ops.ATTEMPT, fx.clean_lines(F.col("body")).alias("lines")).dropDuplicates(ops.ATTEMPT)
 
 
 def header_locate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header line of each non-HTML body with at least one clean line."""
     p = _profiles(spark, tables_dir)
-    return p.where(F.col("header_line").isNotNull()).select(*ops.ATTEMPT, "header_line", "header_text")
+    return p.where(F.col("header_line").isNotNull()).select(*ops.ATTEMPT, "header_line", "header_text").dropDuplicates(ops.ATTEMPT)
 
 
 def csv_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of every data line after each body's header."""
-    return ops.data_row_fields(_profiles(spark, tables_dir)).select(*ops.ATTEMPT, "line_no", "fields")
+    return ops.data_row_fields(_profiles(spark, tables_dir)).select(*ops.ROW, "fields").dropDuplicates(ops.ROW)
 
 
 def column_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date, series and value column positions of each body, by name, by position, or a shape error."""
     p = _profiles(spark, tables_dir).where(F.col("header_line").isNotNull())
-    return p.select(*ops.ATTEMPT, "date_pos", "series_pos", "value_pos", "resolved_by")
+    return p.select(*ops.ATTEMPT, "date_pos", "series_pos", "value_pos", "resolved_by").dropDuplicates(ops.ATTEMPT)
 
 
 def _resolved_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,26 +59,26 @@ def date_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data row's date text and date, read by the form chosen once per body."""
     rows = _resolved_rows(spark, tables_dir)
     return rows.select(
-        *ops.ATTEMPT, "line_no", "date_text", fx.feed_date(F.col("date_text"), F.col("uses_primary_dates")).alias("date_id")
-    )
+        *ops.ROW, "date_text", fx.feed_date(F.col("date_text"), F.col("uses_primary_dates")).alias("date_id")
+    ).dropDuplicates(ops.ROW)
 
 
 def value_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data row's value text and decimal value."""
     rows = _resolved_rows(spark, tables_dir)
     text = fx.field_text(F.col("fields"), F.col("value_pos"))
-    return rows.select(*ops.ATTEMPT, "line_no", text.alias("value_text"), fx.feed_value(text).alias("value"))
+    return rows.select(*ops.ATTEMPT, "line_no", text.alias("value_text"), fx.feed_value(text).alias("value")).dropDuplicates(ops.ROW)
 
 
 def observation_project(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four canonical observation columns of every data row, nulls kept."""
     rows = ops.observation_rows(_profiles(spark, tables_dir))
-    return rows.select(*ops.ATTEMPT, "line_no", "series_id", "date_id", "value", "release_date")
+    return rows.select(*ops.ROW, "series_id", "date_id", "value", "release_date").dropDuplicates(ops.ROW)
 
 
 def first_good_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: the first usable attempt, else the last attempt's error."""
-    return ops.first_good_payload(_profiles(spark, tables_dir))
+    return ops.first_good_payload(ops.attempt_outcomes(_profiles(spark, tables_dir)))
 
 
 def feed_parse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesbay.schemas import INPUT_TABLES
@@ -44,3 +47,33 @@ def write_and_reload(spark: SparkSession, df: DataFrame, tables_dir: str, name:
     """Write a table, then read it back; the read-back frame has no lineage to the inputs."""
     write_table(df, tables_dir, name)
     return spark.read.schema(df.schema).parquet(table_path(tables_dir, name))
+
+
+def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if its path doesn't exist; any other error is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def stream_table(
+    spark: SparkSession, tables_dir: str, name: str, landing_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """One table as a stream, or every Parquet file that lands in ``landing_dir``.
+
+    A table may be a folder of Parquet files or a single file. File streams watch folders, so a
+    single file is picked by name in the folder that holds it.
+    """
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(tables_dir, name)
+    if landing_dir is not None:
+        return reader.option("pathGlobFilter", "*.parquet").parquet(landing_dir)
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(found).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seriesbay.operators.batches import complete, conform_rows
 from seriesbay.schemas import OBSERVATION_BATCHES
 from seriesbay.session import work_dir
+from seriesbay.sources.tables import stream_table
 from seriesbay.streaming.sinks import BatchVersions
 
 RESULT = "result"
@@ -50,8 +51,11 @@ def keyed_merge_sink(spark: SparkSession, output_root: str, key: list[str]) -> C
         if versions.is_committed(batch_id):
             return
         previous = versions.read(RESULT)
+        # The batch is read twice below; its aggregation must run once.
+        batch = batch.persist()
         merged = batch if previous is None else previous.join(batch.select(*key), key, "left_anti").unionByName(batch)
         versions.commit(batch_id, {RESULT: merged})
+        batch.unpersist()
 
     return merge
 
@@ -80,21 +84,6 @@ def run_keyed_stream(
     return result
 
 
-def observation_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Delivered observation rows as a stream of Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(OBSERVATION_BATCHES).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
-def _landing(spark: SparkSession, tables_dir: str, landing_dir: str | None, max_files: int | None) -> DataFrame:
-    """``observation_batches`` of ``tables_dir``, or every Parquet file landing in ``landing_dir``."""
-    if landing_dir is None:
-        return observation_stream(spark, tables_dir, "observation_batches.parquet", max_files)
-    return observation_stream(spark, landing_dir, "*.parquet", max_files)
-
-
 def streaming_latest_value(
     spark: SparkSession,
     tables_dir: str,
@@ -104,7 +93,7 @@ def streaming_latest_value(
 ) -> DataFrame:
     """Keep each series' latest value current over ``observation_batches`` read as a stream."""
     work = work or work_dir(spark, "streaming_latest_value")
-    source = _landing(spark, tables_dir, landing_dir, max_files)
+    source = stream_table(spark, tables_dir, "observation_batches", landing_dir, max_files)
     return run_keyed_stream(spark, source, latest_value_updates, f"{work}/output", f"{work}/checkpoint", ["series_id"])
 
 
@@ -117,5 +106,5 @@ def streaming_freshness(
 ) -> DataFrame:
     """Keep each series' newest date and last receipt current over ``observation_batches`` as a stream."""
     work = work or work_dir(spark, "streaming_freshness")
-    source = _landing(spark, tables_dir, landing_dir, max_files)
+    source = stream_table(spark, tables_dir, "observation_batches", landing_dir, max_files)
     return run_keyed_stream(spark, source, freshness_updates, f"{work}/output", f"{work}/checkpoint", ["series_id"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -110,3 +111,30 @@ def test_csv_fields_and_profile(spark):
 def test_is_html(spark, text, expected):
     profiles = ops.profile_attempts(_payloads(spark, {"h": text}))
     assert profiles.collect()[0].is_html is expected
+
+
+def test_fields_of_hard_lines(spark):
+    """Unclosed quotes, thousands of doubled quotes and very long lines; all lines are made up."""
+    from seriesbay.functions.feeds import csv_fields
+
+    quoted = '"' + 'say ""x"", ' * 5000 + '"'
+    lines = {
+        'a,"b,c': ["a", '"b,c'],
+        'a,"b""c,d",,"",e': ["a", 'b"c,d', None, None, "e"],
+        f"1,{quoted},2": ["1", quoted[1:-1].replace('""', '"'), "2"],
+        '{"error": "' + "x" * 200_000 + '"}': ['{"error": "' + "x" * 200_000 + '"}'],
+        '"q",' * 20_000: ["q"] * 20_000 + [None],
+        "": [None],
+    }
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    found = {r.line: r.fields for r in rows.select("line", csv_fields(rows.line).alias("fields")).collect()}
+    assert found == lines
+
+
+def test_bodies_stay_in_the_task_that_reads_them(spark, sf001):
+    from seriesbay.plans import feeds
+
+    for job in (feeds.html_reject, feeds.payload_preview, feeds.header_locate, feeds.column_resolve, feeds.first_good_payload, feeds.run_summary, feeds.payload_profile):
+        plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan()
+        exchanged = [line for line in plan.toString().splitlines() if "Aggregate" in line]
+        assert exchanged and not any(re.search(r"\b(body|lines)#", line) for line in exchanged), job.__name__

@@ -9,6 +9,7 @@ import pytest
 
 from seriesbay.operators import batches, facts, quality, reporting, warehouse
 from seriesbay.schemas import DIM_DATE, DIM_SERIES, FACT_OBSERVATION, OBSERVATION_BATCHES, SERIES_CATALOG
+from seriesbay.sources.tables import read_table
 
 D = dt.date
 T0 = dt.datetime(2024, 6, 1)
@@ -197,30 +198,45 @@ def test_loading_twice_changes_nothing_but_load_times(spark, sf001):
 
 
 def test_plans_stay_in_the_jvm_and_limit_before_shuffle(spark, sf001):
-    from seriesbay.sources.tables import read_table
-
     f = read_table(spark, sf001, "fact_observation")
     plan = reporting.top_n_per_series(f, 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
     plan = reporting.change_vs_prev_period(f)._jdf.queryExecution().executedPlan().toString()
-    assert "Window" not in plan and "partial_max" in plan
+    assert "Join" not in plan and "WindowGroupLimit" in plan and "Partial" in plan
     for df in (reporting.latest_with_change(_series(spark, ["A"]), f), batches.batch_last_write_wins(read_table(spark, sf001, "observation_batches"))):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
-def test_pinned_and_spread_keep_every_row(spark):
+def test_pinned_columns_keep_every_row(spark):
     from pyspark.sql import functions as F
 
-    from seriesbay.operators.columns import pinned, pinned_struct, spread
+    from seriesbay.operators.columns import pinned, pinned_struct
 
     df = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k int, s string")
     once = pinned(df, "u", F.upper("s"))
     assert sorted((r.k, r.u) for r in once.collect()) == [(1, "A"), (2, None), (3, "C")]
     typed = pinned_struct(df, ["k"], {"n": F.length("s")})
     assert sorted((r.k, r.n) for r in typed.collect()) == [(1, 1), (2, None), (3, 1)]
-    spread_df = spread(df.coalesce(1))
-    assert spread_df.rdd.getNumPartitions() >= 1 and spread_df.count() == 3
+
+
+@pytest.mark.parametrize(
+    "text,value,oversized",
+    [
+        ("0e50", "0E-8", False), ("-0.0", "0E-8", False), ("1e12", None, True), ("-1000000000000", None, True), ("1e40", None, True),
+        ("999999999999.99999999", "999999999999.99999999", False), ("999999999999.999999999", None, False), ("n/a", None, False), ("1e-30", "0E-8", False),
+    ],
+)
+def test_oversized_values(spark, text, value, oversized):
+    row = batches.conform_rows(_batch(spark, [(1, "A", "2024-01-31", text)])).first()
+    assert (row.value, row.oversized) == (None if value is None else Decimal(value), oversized)
+
+
+def test_previous_value_needs_no_join_of_facts(spark, sf001):
+    from seriesbay.operators.facts import latest_and_previous
+
+    plan = latest_and_previous(read_table(spark, sf001, "fact_observation"))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("FileScan") == 1 and "WindowGroupLimit" in plan
 
 
 def test_batch_without_release_date_column_is_refused(spark):

@@ -72,3 +72,25 @@ def test_incremental_refresh_equals_refresh_run(spark, odd, scratch):
     _same(quarantined, batch.select(*feed_ops.ATTEMPT, "landed_at", "reason", "preview"))
     for view in refresh.VIEW_NAMES:
         assert spark.table(view).count() > 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, odd, scratch):
+    for name in ("dim_series", "series_catalog", "fact_observation", "dim_date"):
+        read_table(spark, odd, name).write.parquet(f"{scratch}/{name}.parquet")
+    for name in ("observation_batches", "feed_payloads"):
+        read_table(spark, odd, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    batches = read_table(spark, odd, "observation_batches")
+    _same(observations.streaming_latest_value(spark, scratch), observations.latest_value_updates(batches))
+    _same(observations.streaming_freshness(spark, scratch), observations.freshness_updates(batches))
+    assert payloads.streaming_payload_quarantine(spark, scratch).count() == payloads.streaming_payload_quarantine(spark, odd).count() > 0
+    _same(payloads.incremental_refresh(spark, scratch), refresh.refresh_run(spark, odd))
+
+
+def test_attempts_spread_over_batches_with_gaps(spark, odd, scratch):
+    """Later attempts land first, and first attempts that left no response are missing."""
+    given = read_table(spark, odd, "feed_payloads").where("attempt > 1 or hash(request_id) % 3 <> 0")
+    landing = f"{scratch}/landing"
+    for number in (6, 5, 4, 3, 2, 1):
+        given.where(f"attempt = {number}").coalesce(1).write.mode("append").parquet(landing)
+        streamed = payloads.incremental_refresh(spark, odd, work=f"{scratch}/work", landing_dir=landing) if number in (2, 1) else None
+    _same(streamed, refresh.run_refresh(spark, odd, payloads=given).facts)
