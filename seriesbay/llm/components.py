@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 from seriesbay.session import checkpointed
 
+#: Links that one task reduces at once.
+PACKED = 1 << 20
+
 
 def merge(head: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give all that the pairs ``a``, ``b`` connect the same, smallest head, in place."""
@@ -41,31 +45,34 @@ def components(links: DataFrame) -> DataFrame:
     """Every linked node as ``id`` with the smallest node it can reach as ``component``.
 
     ``links`` has two long columns ``a`` and ``b``; self links, repeats and nulls are ignored. The
-    links within each partition are first reduced to stars. Then each round merges every node into
-    a neighbour (or itself): the smallest at first, later that of lowest random rank, which removes
-    a constant share of the nodes, so the rounds grow with the logarithm of the graph. Neighbours
-    are reduced by an aggregate that combines before the shuffle, so a node with very many links
-    costs no task more than its share. Nothing is collected.
+    links are packed into partitions of about ``PACKED`` and reduced there to stars. While there are
+    several partitions, each round then merges every node into that neighbour (or itself) which has
+    the lowest random rank. This removes a constant share of the nodes, so the rounds grow with the
+    logarithm of the graph. Neighbours are reduced by an aggregate that combines before the
+    shuffle, so a node with very many links costs no task more than its share.
     """
-    reduced = lambda some: checkpointed(some.where("a <> b").distinct().mapInArrow(_stars, "a long, b long"))
-    links = reduced(links.select("a", "b"))
     merged = None
-    step = 0
-    while not links.isEmpty():
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = lambda node, step=step: F.struct((F.xxhash64(node, F.lit(step)) if step else node).alias("rank"), node.alias("id"))
-        lowest = both.groupBy(F.col("a").alias("id")).agg(F.min(rank(F.col("b"))).alias("near"))
-        into = checkpointed(lowest.select("id", F.least("near", rank(F.col("id")))["id"].alias("head")))
-        if merged is None:
-            merged = into
+    for step in itertools.count():
+        links = checkpointed(links.select("a", "b").where("a <> b").distinct())
+        partitions = max(1, -(-links.count() // PACKED))
+        links = checkpointed(links.coalesce(partitions).mapInArrow(_stars, "a long, b long"))
+        if partitions == 1:
+            roots = links.select("b", "b").distinct().toDF("id", "head")
+            into = links.toDF("id", "head").unionByName(roots)
         else:
+            both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+            rank = lambda node, step=step: F.struct(F.xxhash64(node, F.lit(step)).alias("rank"), node.alias("id"))
+            lowest = both.groupBy(F.col("a").alias("id")).agg(F.min(rank(F.col("b"))).alias("near"))
+            into = checkpointed(lowest.select("id", F.least("near", rank(F.col("id")))["id"].alias("head")))
+        if merged is not None:
             onward = into.select(F.col("id").alias("head"), F.col("head").alias("next"))
-            merged = checkpointed(merged.join(onward, "head", "left").select("id", F.coalesce("next", "head").alias("head")))
+            merged = merged.join(onward, "head", "left").select("id", F.coalesce("next", "head").alias("head"))
+        elif partitions == 1:
+            return into.withColumnRenamed("head", "component")
+        merged = checkpointed(merged if merged is not None else into)
+        if partitions == 1:
+            lowest = merged.groupBy("head").agg(F.min("id").alias("component"))
+            return merged.join(lowest, "head").select("id", "component")
         # Every link leads from a node to another one's head now.
         of = lambda end, into=into: into.select(F.col("id").alias(end), F.col("head").alias(f"{end}_head"))
-        links = reduced(links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_head").alias("a"), F.col("b_head").alias("b")))
-        step += 1
-    if merged is None:
-        return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    lowest = merged.groupBy("head").agg(F.min("id").alias("component"))
-    return merged.join(lowest, "head").select("id", "component")
+        links = links.join(of("a"), "a").join(of("b"), "b").select(F.col("a_head").alias("a"), F.col("b_head").alias("b"))

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from seriesbay.llm import components as module
 from seriesbay.llm.components import components
 
 
-def test_components_of_paths_stars_and_random_links(spark):
+@pytest.mark.parametrize("packed", [1 << 20, 60])
+def test_components_of_paths_stars_and_random_links(spark, monkeypatch, packed):
+    monkeypatch.setattr(module, "PACKED", packed)
     pick = random.Random(2)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 400)] + [(7, 7), (None, 3), (500, -1)]
     links += [(pick.randrange(1000, 1300), pick.randrange(1000, 1300)) for _ in range(200)]
