@@ -8,7 +8,7 @@ re-sent in every load never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesbay.functions.conform import conformed_observation_columns
@@ -160,17 +160,18 @@ def revision_log(batches: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def load_key_summary(rows: DataFrame) -> DataFrame:
+def load_key_summary(rows: DataFrame, *more: Column) -> DataFrame:
     """Per (load_id, series_id, date_id) of conformed rows: rows_in, rows_kept and any oversized value.
 
     Every per-load check is derived from this one aggregate, so the rows are cleaned and
-    shuffled once however many checks use them.
+    shuffled once however many checks use them. ``more`` aggregates can be added.
     """
     kept = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
     return rows.groupBy("load_id", *KEY).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(kept).alias("rows_kept"),
         F.bool_or("oversized").alias("oversized"),
+        *more,
     )
 
 

@@ -2,7 +2,8 @@
 
 ``sql/`` holds, for the jobs whose result can be stated in plain SQL, an independent SQL
 statement of that result over tables registered under their own names. The test suite runs it
-in DuckDB and compares the rows with the Spark job's.
+in DuckDB and compares the rows with the Spark job's. Statements about delivered rows name
+``{delivered_rows}``, the cleaned rows of ``sql/parts/delivered_rows.sql``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 def result_sql(name: str) -> str | None:
     """SQL stating the result of job ``name``, or None when there is none."""
     path = SQL_DIR / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    if not path.exists():
+        return None
+    return path.read_text().replace("{delivered_rows}", (SQL_DIR / "parts" / "delivered_rows.sql").read_text())
 
 
 def result_sql_names() -> list[str]:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesbay.functions import feeds as fx
+from seriesbay.functions.changes import MAX_AGE_DAYS
 from seriesbay.operators import feeds as ops
+from seriesbay.operators import provider
+from seriesbay.plans.reports import REPORT_AS_OF, validate_series
 from seriesbay.session import work_dir
-from seriesbay.sources.tables import read_table, read_tables, write_and_reload
+from seriesbay.sources.tables import read_table, read_tables, write_and_reload, write_table
 
 
 def _profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,6 +116,30 @@ def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.request_coverage(requests, ops.profile_attempts(payloads))
 
 
+def _staged_profiles(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Profiles of all attempts, written once for the steps that read them."""
+    return write_and_reload(spark, ops.staged_profiles(_profiles(spark, tables_dir)), folder, "attempt_profiles")
+
+
+def source_reconciliation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per series, whether the warehouse holds what the provider's responses say.
+
+    The keys that differ or are missing are written to ``key_differences`` with both values.
+    """
+    folder = out_dir or work_dir(spark, "source_reconciliation")
+    parsed = ops.parsed_observations(_staged_profiles(spark, tables_dir, folder))
+    compared = write_and_reload(spark, provider.compared_keys(parsed, read_table(spark, tables_dir, "fact_observation")), folder, "compared_keys")
+    write_table(compared.where(F.col("state").isin("differing", "missing")), folder, "key_differences")
+    return provider.source_reconciliation(compared)
+
+
+def stale_series_causes(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_AS_OF, max_age_days: int = MAX_AGE_DAYS) -> DataFrame:
+    """For each series that fails validation, why it has no fresh data."""
+    profiles = _staged_profiles(spark, tables_dir, work_dir(spark, "stale_series_causes"))
+    validated = validate_series(spark, tables_dir, as_of, max_age_days)
+    return provider.stale_series_causes(validated, read_table(spark, tables_dir, "feed_requests"), profiles)
+
+
 def series_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored observations of each request's codes over its date range."""
     requests, facts = read_tables(spark, tables_dir, "feed_requests", "fact_observation")

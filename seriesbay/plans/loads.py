@@ -8,18 +8,22 @@ depends on re-running the inputs and the tables being read are never overwritten
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesbay.functions.conform import clean_series_id
 from seriesbay.operators import batches as ops
-from seriesbay.operators import quality, warehouse
+from seriesbay.operators import history, quality, warehouse
 from seriesbay.operators.facts import repair_fact_keys
 from seriesbay.plans.store import new_version, write_version
 from seriesbay.session import work_dir
 from seriesbay.sources.tables import read_table, read_tables, write_and_reload
 
+log = logging.getLogger(__name__)
+
 # Load time stamped by a one-off upsert whose rows carry no receipt time of their own.
 UPSERT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -159,6 +163,57 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
     return spark.read.parquet(f"{folder}/fact_observation.parquet")
 
 
+@dataclass
+class PlainLoad:
+    """What loading a plain batch did: rows left after cleaning, unknown series, and the version written.
+
+    With unknown series the whole batch is rejected. ``version_dir`` is None if nothing was written.
+    """
+
+    row_count: int
+    unknown_series: DataFrame | None = None
+    version_dir: str | None = None
+
+
+def load_plain_batch(
+    spark: SparkSession, tables_dir: str, batch: DataFrame, run_ts: dt.datetime, out_root: str | None = None
+) -> PlainLoad:
+    """Load a batch of series_id, date_id, value and release_date, without load ids or delivery order.
+
+    An empty batch loads nothing, whatever its columns. Facts and dates are written to a new
+    version folder and committed together.
+    """
+    if batch.isEmpty():
+        return PlainLoad(0)
+    facts, dim_series, dim_date = read_tables(spark, tables_dir, "fact_observation", "dim_series", "dim_date")
+    root = out_root or work_dir(spark, "plain_batch_load")
+    rows = write_and_reload(spark, warehouse.plain_batch_rows(batch), f"{root}/staging-{new_version()}", "batch_rows")
+    unknown = rows.select("series_id").distinct().join(dim_series.select("series_id"), "series_id", "left_anti")
+    if not unknown.isEmpty():
+        return PlainLoad(rows.count(), unknown)
+    winners = warehouse.plain_batch_winners(rows, run_ts)
+    tables = {
+        "fact_observation": warehouse.upsert_facts(facts, winners),
+        "dim_date": warehouse.extend_date_dimension(dim_date, rows),
+        "dim_series": dim_series,
+    }
+    return PlainLoad(rows.count(), version_dir=write_version(spark, root, tables))
+
+
+def plain_batch_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = UPSERT_RUN_TS) -> DataFrame:
+    """Load the archived observations into the warehouse as one batch; returns the resulting fact rows."""
+    loaded = load_plain_batch(spark, tables_dir, read_table(spark, tables_dir, "observation_archive"), run_ts)
+    if loaded.unknown_series is not None:
+        log.warning("batch of %d rows rejected: it names series that the catalog lacks", loaded.row_count)
+    return read_table(spark, loaded.version_dir or tables_dir, "fact_observation")
+
+
+def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value each observation has held across accepted loads."""
+    b, dim_series = read_tables(spark, tables_dir, "observation_batches", "dim_series")
+    return history.revision_history(b, dim_series)
+
+
 def load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rejected load: why it was rejected (oversized values, unknown series codes)."""
     b, dim_series = read_tables(spark, tables_dir, "observation_batches", "dim_series")

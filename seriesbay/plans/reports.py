@@ -9,11 +9,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesbay.functions.calendar import calendar_columns
 from seriesbay.functions.changes import MAX_AGE_DAYS
 from seriesbay.operators import facts as fact_ops
-from seriesbay.operators import quality, reporting
+from seriesbay.operators import history, quality, reporting
 from seriesbay.sources.tables import read_table, read_tables
 
 # Default reporting date: the end of the warehouse's observation span.
@@ -136,17 +137,41 @@ def stale_flag(spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_AS_
 
 
 def validate_series(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = REPORT_AS_OF, max_age_days: int = MAX_AGE_DAYS
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.date = REPORT_AS_OF,
+    max_age_days: int = MAX_AGE_DAYS,
+    series_id: str | None = None,
 ) -> DataFrame:
-    """Validation status per catalogued series (no_data, stale or ok).
+    """Validation status (no_data, stale or ok) per catalogued series, or of one series.
 
     Returns the rows; ``seriesbay.operators.quality.raise_if_not_ok`` turns failures into an
     exception for schedulers.
     """
     dim_series, facts = read_tables(spark, tables_dir, "dim_series", "fact_observation")
+    if series_id is not None:
+        dim_series, facts = (table.where(F.col("series_id") == series_id) for table in (dim_series, facts))
     return quality.validate_series(dim_series, facts, as_of, max_age_days)
 
 
+def monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All series on one monthly grid without holes, with the change on a year earlier."""
+    dim_series, facts = read_tables(spark, tables_dir, "dim_series", "fact_observation")
+    return history.monthly_panel(dim_series, facts)
+
+
+def yearly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each series' average, range and closing value per calendar year."""
+    dim_series, facts = read_tables(spark, tables_dir, "dim_series", "fact_observation")
+    return history.yearly_summary(dim_series, facts)
+
+
+def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between observations that are longer than a series' frequency allows."""
+    dim_series, facts, archive = read_tables(spark, tables_dir, "dim_series", "fact_observation", "observation_archive")
+    return history.series_gaps(dim_series, facts, archive)
+
+
 def key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate keys, null keys and missing required attributes in the warehouse tables."""
     dim_series, dim_date, facts = read_tables(spark, tables_dir, "dim_series", "dim_date", "fact_observation")

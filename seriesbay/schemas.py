@@ -48,6 +48,16 @@ OBSERVATION_BATCHES = T.StructType(
     ]
 )
 
+# Observations kept outside the warehouse: one batch without load ids or delivery order.
+OBSERVATION_ARCHIVE = T.StructType(
+    [
+        T.StructField("series_id", T.StringType()),
+        T.StructField("date_id", T.DateType()),
+        T.StructField("value", VALUE_TYPE),
+        T.StructField("release_date", T.DateType()),
+    ]
+)
+
 SERIES_CATALOG = T.StructType(
     [
         T.StructField("offer_seq", T.LongType()),
@@ -87,6 +97,7 @@ WAREHOUSE_TABLES = {
 INPUT_TABLES = {
     **WAREHOUSE_TABLES,
     "observation_batches": OBSERVATION_BATCHES,
+    "observation_archive": OBSERVATION_ARCHIVE,
     "series_catalog": SERIES_CATALOG,
     "feed_requests": FEED_REQUESTS,
     "feed_payloads": FEED_PAYLOADS,

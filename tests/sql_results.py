@@ -14,6 +14,7 @@ TABLES = (
     "dim_date",
     "fact_observation",
     "observation_batches",
+    "observation_archive",
     "series_catalog",
     "feed_requests",
     "feed_payloads",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from seriesbay.operators import feeds as feed_ops
 from seriesbay.plans import refresh
@@ -94,3 +96,17 @@ def test_attempts_spread_over_batches_with_gaps(spark, odd, scratch):
         given.where(f"attempt = {number}").coalesce(1).write.mode("append").parquet(landing)
         streamed = payloads.incremental_refresh(spark, odd, work=f"{scratch}/work", landing_dir=landing) if number in (2, 1) else None
     _same(streamed, refresh.run_refresh(spark, odd, payloads=given).facts)
+
+
+def test_refresh_from_a_stream_of_landed_files(spark, odd, scratch):
+    given = read_table(spark, odd, "feed_payloads").where("length(body) > 0").dropDuplicates(["request_id", "attempt"])
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    load_time = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    rows = sorted(given.collect(), key=lambda r: (-r.attempt, r.request_id))
+    for part in (rows[: len(rows) // 2], rows[len(rows) // 2 :]):
+        for r in part:
+            with open(os.path.join(folder, f"{r.request_id}.{r.attempt}.txt"), "w", encoding="utf-8", newline="") as out:
+                out.write(r.body)
+        streamed = payloads.landed_files_refresh(spark, odd, folder, work=f"{scratch}/work", load_time=load_time)
+    expected = refresh.run_refresh(spark, odd, payloads=given.withColumn("landed_at", F.lit(load_time).cast("timestamp"))).facts
+    _same(streamed, expected)
