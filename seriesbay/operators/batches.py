@@ -160,14 +160,14 @@ def revision_log(batches: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def load_key_summary(rows: DataFrame, *more: Column) -> DataFrame:
-    """Per (load_id, series_id, date_id) of conformed rows: rows_in, rows_kept and any oversized value.
+def load_key_summary(rows: DataFrame, *more: Column, keys: list[str] = KEY) -> DataFrame:
+    """Per load and ``keys`` of conformed rows: rows_in, rows_kept and any oversized value.
 
     Every per-load check is derived from this one aggregate, so the rows are cleaned and
     shuffled once however many checks use them. ``more`` aggregates can be added.
     """
     kept = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
-    return rows.groupBy("load_id", *KEY).agg(
+    return rows.groupBy("load_id", *keys).agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(kept).alias("rows_kept"),
         F.bool_or("oversized").alias("oversized"),
@@ -204,7 +204,7 @@ def verdicts_from_summary(summary: DataFrame, dim_series: DataFrame) -> DataFram
 
 def load_verdicts(rows: DataFrame, dim_series: DataFrame) -> DataFrame:
     """Per load verdicts of conformed rows (see ``verdicts_from_summary``)."""
-    return verdicts_from_summary(load_key_summary(rows), dim_series)
+    return verdicts_from_summary(load_key_summary(rows, keys=["series_id"]), dim_series)
 
 
 def load_audit_trail(batches: DataFrame, facts: DataFrame, dim_series: DataFrame) -> DataFrame:
@@ -245,14 +245,14 @@ def load_rejections(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
     value is a finite number too large to store; ``unknown_series`` lists, sorted, the kept
     series codes missing from the catalog.
     """
-    rows = conform_rows(batches)
-    verdicts = load_verdicts(rows, dim_series).where(F.col("status") != "accepted")
-    kept = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
-    oversized = rows.groupBy("load_id").agg(F.count_if("oversized").alias("oversized_values"))
+    values = F.count_if("oversized").alias("oversized_values")
+    # Feeds every branch below, so the delivered text is cleaned once.
+    summary = checkpointed(load_key_summary(conform_rows(batches), values, keys=["series_id"]))
+    verdicts = verdicts_from_summary(summary, dim_series).where(F.col("status") != "accepted")
+    oversized = summary.groupBy("load_id").agg(F.sum("oversized_values").alias("oversized_values"))
     unknown = (
-        rows.where(kept)
+        summary.where(F.col("rows_kept") > 0)
         .select("load_id", "series_id")
-        .distinct()
         .join(dim_series.select("series_id").distinct(), "series_id", "left_anti")
         .groupBy("load_id")
         .agg(F.array_sort(F.collect_list("series_id")).alias("unknown_series"))
