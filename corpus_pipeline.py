@@ -20,8 +20,13 @@ from seriesbay.sources.tables import table_path, write_and_reload
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter and doubtful ones go."""
+    """Documents whose language can be told; texts without a letter and doubtful ones go.
+
+    If no document has a ``lang`` to learn from, all texts with a letter stay.
+    """
     model = learn_languages(docs, vocabulary_pieces())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_languages(docs, model)
     rejected = found.where((found.lang_pred == UNDETERMINED) | (found.score < 0.5)).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)

@@ -3,7 +3,7 @@
 Every language has a probability for each piece of a fixed public vocabulary. A word's
 probability under a language is the sum over all ways to cut it into pieces, which a forward
 pass over its bytes computes; a text's is the product over its words. The piece probabilities
-are learnt by expectation maximisation from a bounded sample of labelled texts.
+are learnt by expectation maximisation from a bounded sample of each language's labelled texts.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from seriesbay.llm.tokens import lowered, slices, span_hashes, text_bytes, word_
 from seriesbay.sources.tables import table_path
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Labelled texts that the piece probabilities are learnt from.
+#: Labelled texts of each language that its piece probabilities are learnt from.
 SAMPLE = 1500
 #: Bytes of the longest piece used, and of the stretches into which longer words are cut.
 PIECE, STRETCH = 8, 24
@@ -55,12 +55,14 @@ def vocabulary_pieces(folder: str | None = None, name: str = VOCABULARY) -> list
 def learn_languages(labelled: DataFrame, pieces: list[bytes], sample: int = SAMPLE, rounds: int = 4) -> PieceModel:
     """Piece probabilities of every language in ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    About ``sample`` rows, chosen by a hash of their doc_id, are counted by word; only these
-    counts reach the driver. Rows with a null text or lang are ignored.
+    Of each language all rows up to ``sample``, or about so many chosen by a hash, are counted by
+    word, so a rare language is learnt whatever the table's size. Only these counts reach the
+    driver. Rows with a null text or lang are ignored.
     """
     labelled = labelled.where("lang is not null and text is not null")
-    share = min(1.0, sample / max(1, labelled.select("doc_id").count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    chosen = labelled.select("doc_id", "text", "lang").join(F.broadcast(sizes), "lang").where(place * F.col("rows") < sample)
     lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     counts = (
         chosen.select("lang", F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word")).where("word <> ''")

@@ -62,3 +62,11 @@ def test_odd_rows_and_empty_tables(spark):
     assert predict_languages(docs.limit(0), model).collect() == []
     nothing = learn_languages(labelled.limit(0), pieces)
     assert {r.lang_pred for r in predict_languages(docs, nothing).collect()} == {"und"}
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [(i, f"the cat and the dog number {i}", "en") for i in range(3000)] + [(3000, "le chat et le chien", "fr")]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), vocabulary_pieces(), sample=20)
+    assert model.languages == ["en", "fr"]
+    docs = spark.createDataFrame([(1, "le chien et le chat"), (2, "the dog")], "doc_id long, text string")
+    assert [r.lang_pred for r in predict_languages(docs, model).collect()] == ["fr", "en"]

@@ -31,3 +31,8 @@ def test_what_each_stage_removes(spark, scratch):
     assert left["repeated_passages"] == {i: t for i, t in enumerate(texts[:25]) if i not in (20, 21)} | {23: f"{made_up(102, 90)}\n{made_up(103, 70)}"}
     assert set(left["benchmark"]) == set(left["repeated_passages"]) - {24}
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch).collect()} == set(left["benchmark"])
+
+
+def test_documents_without_labels_stay(spark, scratch):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "... 123", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, scratch).collect()} == {1, 4}
