@@ -1,11 +1,11 @@
 """Find documents that contain benchmark items, also with other numbers, names or units.
 
 Texts are made into templates: each number, each capitalised word and each unit behind a number
-becomes a placeholder of its type. Equal runs of template words are found by a hash join, for
-which the benchmark offers every run and a document only runs side by side, as a long passage
-covers one of those whole. A match is then compared word by word at its place, and the values
-that fill the placeholders must change consistently: equal values stay equal and different ones
-different. Only DataFrame functions are used.
+becomes a placeholder of its type. Equal runs of template words are found by a hash join of all
+runs; items shorter than a run are looked up whole and with their own values. A match is then
+compared word by word at its place, and the values that fill the placeholders must change
+consistently: equal values stay equal and different ones different. Only DataFrame functions are
+used.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from seriesbay.session import work_dir
 from seriesbay.sources.tables import table_path, write_and_reload
 
-#: Words in a joined run. Shorter items than twice this less one could be missed and are left out.
+#: Words in a joined run.
 RUN = 5
 #: Share of an item's template words that a document must hold at their places.
 SHARE = 0.5
@@ -44,53 +44,70 @@ def _template(plain: Column) -> Column:
     return _words(F.lower(F.regexp_replace(slots, r"(?<!\S)\p{Lu}\S*", "@")))
 
 
+def _runs(words: Column, size: int) -> Column:
+    """Place and hash of every run of ``size`` words."""
+    places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("run")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Documents that hold a benchmark item, with how much of it and whether its values were changed.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns
     are ignored. Returns one row per document and item: ``doc_id``, ``item_id``, ``held``, the
     share of the item's words found at their places, and ``changed``, true if numbers, names or
-    units differ. Rows with a null id or text, and items of fewer than nine words, match nothing.
-    Repeated rows count once. Empty tables give an empty result.
+    units differ. Items of fewer than five words are only found unchanged. Rows with a null id or
+    text, and items without a word, match nothing. Repeated rows count once. Empty tables give an
+    empty result.
     """
     spark = docs.sparkSession
-    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), _plain(F.col("text")).alias("plain"))
+    docs = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("doc_text", F.xxhash64("text"))
     items = (
         benchmark.where("item_id is not null and text is not null")
-        .select("item_id", _plain(F.col("text")).alias("plain")).distinct()
-        .select("item_id", _words(F.col("plain")).alias("item"), _template(F.col("plain")).alias("item_template"))
-        .where(F.size("item") >= 2 * RUN - 1)
-    )
-    run = lambda words, start: F.xxhash64(F.slice(words, start + 1, RUN))
-    every = items.select(
-        "item_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("item") - RUN), lambda i: run(F.col("item_template"), i))).alias("place", "run")
-    )
-    templates = docs.select("doc_id", _template(F.col("plain")).alias("template")).where(F.size("template") >= RUN)
-    side_by_side = templates.select(
-        "doc_id",
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.floor(F.size("template") / RUN).cast("int") - 1), lambda i: run(F.col("template"), i * RUN))
-        ).alias("part", "run"),
+        .select("item_id", _plain(F.col("text")).alias("plain")).where("plain <> ''").distinct()
+        .select("item_id", F.xxhash64("plain").alias("item_text"), _words(F.col("plain")).alias("item"), _template(F.col("plain")).alias("item_template"))
+        .withColumn("length", F.size("item"))
     )
-    met = side_by_side.join(every, "run").select("doc_id", "item_id", (F.col("part") * RUN - F.col("place")).alias("shift")).distinct()
+    # At most one size for each number below a run's.
+    short = sorted(row["length"] for row in items.where(F.col("length") < RUN).select("length").distinct().collect())
+    its_runs = F.when(F.col("length") < RUN, F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("item").alias("run")))).otherwise(_runs(F.col("item_template"), RUN))
+    every = items.select("item_id", "item_text", "length", F.inline(its_runs).alias("item_place", "run"))
+    plain = docs.select("doc_id", "doc_text", _plain(F.col("text")).alias("plain"))
+    parts = plain.select("doc_id", "doc_text", _template(F.col("plain")).alias("template"), *([_words(F.col("plain")).alias("words")] if short else []))
+    runs = parts.select("doc_id", "doc_text", F.inline(F.concat(_runs(F.col("template"), RUN), *(_runs(F.col("words"), size) for size in short))))
+    hit = F.struct("item_id", "item_text", "length", (F.col("place") - F.col("item_place")).alias("shift"))
+    met = runs.join(every, "run").groupBy("doc_id", "doc_text").agg(F.collect_set(hit).alias("hits"))
     # Written first, so that the join back to the texts is planned by its true size.
     met = write_and_reload(spark, met, work_dir(spark, "leaks"), "candidates")
 
-    placed = (
-        met.join(items, "item_id").join(docs, "doc_id")
-        .select("doc_id", "item_id", "shift", "item", "item_template", _words(F.col("plain")).alias("words"), _template(F.col("plain")).alias("template"))
-        .withColumn("from", F.greatest(F.col("shift"), F.lit(0)))
-        .withColumn("size", F.least(F.size("words"), F.col("shift") + F.size("item")) - F.col("from"))
+    texts = (
+        docs.join(met, ["doc_id", "doc_text"]).select("doc_id", "doc_text", "hits", _plain(F.col("text")).alias("plain"))
+        .select("doc_id", "doc_text", "hits", _words(F.col("plain")).alias("words"), _template(F.col("plain")).alias("template"))
     )
-    own = lambda words: F.slice(words, F.col("from") + 1, F.col("size"))
-    its = lambda words: F.slice(words, F.col("from") - F.col("shift") + 1, F.col("size"))
+
+    def placed(hit: Column) -> Column:
+        """What the document holds where the item would lie."""
+        start = F.greatest(hit["shift"], F.lit(0))
+        size = F.least(F.size("words"), hit["shift"] + hit["length"]) - start
+        own = lambda words: F.slice(words, start + 1, size)
+        return F.struct(
+            *(hit[name].alias(name) for name in ("item_id", "item_text", "shift")),
+            (start - hit["shift"]).alias("first"), size.alias("size"), own("words").alias("new"), own("template").alias("new_slot"),
+        )
+
+    its = lambda words: F.slice(words, F.col("first") + 1, F.col("size"))
     both = F.arrays_zip(
-        its("item").alias("old"), own("words").alias("new"), its("item_template").alias("old_slot"), own("template").alias("new_slot")
+        F.sequence("first", F.col("first") + F.col("size") - 1).alias("place"),
+        its("item").alias("old"), F.col("new"), its("item_template").alias("old_slot"), F.col("new_slot"),
     )
-    same = placed.select(
-        "doc_id", "item_id", F.size("item").alias("length"), F.filter(both, lambda w: w["old_slot"] == w["new_slot"]).alias("same")
+    key = ["doc_id", "doc_text", "item_id", "item_text", "length"]
+    same = (
+        texts.select("doc_id", "doc_text", F.inline(F.transform("hits", placed))).join(items, ["item_id", "item_text"])
+        .select(*key, "shift", F.filter(both, lambda w: w["old_slot"] == w["new_slot"]).alias("same"))
     )
-    slots = same.withColumn("slots", F.array_distinct(F.transform(F.filter("same", lambda w: w["old_slot"].isin("#", "%", "@")), lambda w: F.struct(w["old"].alias("old"), w["new"].alias("new")))))
+    is_slot = lambda w: w["old_slot"].isin("#", "%", "@")
+    slots = same.withColumn("slots", F.array_distinct(F.transform(F.filter("same", is_slot), lambda w: F.struct(w["old"].alias("old"), w["new"].alias("new")))))
     distinct = lambda name: F.size(F.array_distinct(F.col("slots")[name]))
     consistent = slots.where((distinct("old") == F.size("slots")) & (distinct("new") == F.size("slots")))
     return (

@@ -27,7 +27,7 @@ def test_copies_and_changed_values_are_found(spark):
     rows += [(100, filler(5, 3000)), (101, None), (102, ""), (103, ITEMS[2][1]), (104, ITEMS[1][1]), (104, ITEMS[1][1]), (None, ITEMS[1][1])]
     docs = spark.createDataFrame([(*row, 7) for row in rows], "doc_id long, text string, item_id int")
     found = {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, spark.createDataFrame(ITEMS, "item_id int, text string")).collect()}
-    want = {(i, (1, 1, None, 2)[i % 4], i % 4 == 1) for i in range(24) if i % 4 != 2} | {(104, 2, False)}
+    want = {(i, (1, 1, None, 2)[i % 4], i % 4 == 1) for i in range(24) if i % 4 != 2} | {(103, 3, False), (104, 2, False)}
     assert found == want
 
 
@@ -36,3 +36,13 @@ def test_empty_tables(spark):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     assert find_leaks(docs.limit(0), items).collect() == []
     assert find_leaks(docs, items.limit(0)).collect() == []
+
+
+def test_short_items_and_edited_copies_are_found(spark):
+    # Made-up questions; the copy of the last one has every seventh word replaced.
+    long = filler(7, 30).split()
+    edited = ["other" if i % 7 == 0 else word for i, word in enumerate(long)]
+    items = spark.createDataFrame([(1, "what is the capital of france"), (2, "who is Bob"), (3, " ".join(long)), (4, "...")], "item_id int, text string")
+    texts = ["what is the capital of france", "who is Bob", " ".join(edited), "who is Carl"]
+    docs = spark.createDataFrame([(i, f"{filler(i, 21 + i)} {text} {filler(-i, 9)}") for i, text in enumerate(texts, 1)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, items).collect()} == {(1, 1, False), (2, 2, False), (3, 3, False)}
