@@ -20,6 +20,8 @@ from seriesbay.sources.tables import table_path, write_and_reload
 RUN = 5
 #: Share of an item's template words that a document must hold at their places.
 SHARE = 0.5
+#: Share of an item's words that must be the same words, as tables of numbers or names fill any placeholders.
+EQUAL = 0.25
 #: Units that are replaced when they follow a number.
 UNITS = (
     "mm cm m km inch inches ft feet yards mile miles mg g kg grams kilograms pounds ounces ml l litres liters "
@@ -110,14 +112,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     slots = same.withColumn("slots", F.array_distinct(F.transform(F.filter("same", is_slot), lambda w: F.struct(w["old"].alias("old"), w["new"].alias("new")))))
     distinct = lambda name: F.size(F.array_distinct(F.col("slots")[name]))
     consistent = slots.where((distinct("old") == F.size("slots")) & (distinct("new") == F.size("slots")))
-    return (
-        consistent.groupBy("doc_id", "item_id")
-        .agg(
-            F.least(F.lit(1.0), F.sum(F.size("same")) / F.max("length")).alias("held"),
-            F.max(F.exists("slots", lambda s: s["old"] != s["new"])).alias("changed"),
+    # Parts of one copy lie within an item's length of each other, so whole in one of the stretches
+    # of twice that length that start at every multiple of it. There each item word counts once.
+    stretch = F.floor(F.col("shift") / F.col("length"))
+    places = lambda name: F.size(F.array_distinct(F.flatten(F.collect_set(name)))) / F.col("length")
+    copies = (
+        consistent.select(
+            *key, F.explode(F.array(stretch - 1, stretch)).alias("stretch"), F.col("same")["place"].alias("found"),
+            F.filter("same", lambda w: ~is_slot(w) | (w["old"] == w["new"]))["place"].alias("equal"),
         )
-        .where(F.col("held") >= share)
+        .groupBy(*key, "stretch").agg(places("found").alias("held"), places("equal").alias("equal"))
+        .where((F.col("held") >= share) & (F.col("equal") >= EQUAL))
     )
+    best = F.max(F.struct("held", (F.col("equal") < F.col("held")).alias("changed")))
+    return copies.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.held", "best.changed")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,12 @@ def test_short_items_and_edited_copies_are_found(spark):
     texts = ["what is the capital of france", "who is Bob", " ".join(edited), "who is Carl"]
     docs = spark.createDataFrame([(i, f"{filler(i, 21 + i)} {text} {filler(-i, 9)}") for i, text in enumerate(texts, 1)], "doc_id long, text string")
     assert {(r.doc_id, r.item_id, r.changed) for r in find_leaks(docs, items).collect()} == {(1, 1, False), (2, 2, False), (3, 3, False)}
+
+
+def test_tables_of_numbers_and_names_hold_no_item(spark):
+    items = spark.createDataFrame(
+        [(1, f"{filler(1, 12)} 1 2 3 4 5 {filler(2, 13)}"), (2, "add 31 52 73 94 15 now"), (3, f"{filler(3, 12)} Ann Bob Cleo Dan Eve {filler(4, 8)}")], "item_id int, text string"
+    )
+    numbers, names = " ".join(map(str, range(1000, 1400))), " ".join(filler(5, 400).upper().split())
+    docs = spark.createDataFrame([(1, numbers), (2, names), (3, f"{filler(6, 9)} 6 7 8 9 10 {filler(7, 9)}")] + [(3, f"{filler(6, 9)} 6 7 8 9 10 {filler(7, 9)}")] * 4, "doc_id long, text string")
+    assert find_leaks(docs, items).collect() == []
