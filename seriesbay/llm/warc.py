@@ -2,6 +2,8 @@
 
 Spark's text writer writes the records: the two line breaks that end a WARC record are its line
 separator. Archives are therefore written and read through Spark alone and can lie in any store.
+They aren't compressed, as the writer could only compress a file as a whole, and one damaged byte
+would then cost all records behind it.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from seriesbay.sources.tables import table_path, write_and_reload
 
 END = "\r\n\r\n"
 #: Records in one file; archives are read whole, one per task.
-FILE_RECORDS = 10_000
+FILE_RECORDS = 2_000
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
 _RECORDS = (
@@ -71,7 +73,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
     )
     records = pages.join(repeats, ["page_id", "digest"], "left").withColumn("block", block)
     records.select(F.concat(head.cast("binary"), "block").cast("string").alias("value")).write.options(
-        lineSep=END, compression="gzip", maxRecordsPerFile=FILE_RECORDS
+        lineSep=END, compression="none", maxRecordsPerFile=FILE_RECORDS
     ).text(folder)
 
 

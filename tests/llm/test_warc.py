@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+from pathlib import Path
 
 from seriesbay.llm.warc import read_archives, salvage, write_archives
 
@@ -51,3 +52,14 @@ def test_damaged_archives_give_all_whole_records():
     rows = list(salvage(b"".join(members)))
     assert {int(r["record_id"]) for r in rows if "problem" not in r} == {0, 1, 3, 4, 5}
     assert list(salvage(b"")) == []
+
+
+def test_a_damaged_byte_in_a_written_archive_costs_one_record(spark, scratch):
+    pages = spark.createDataFrame([(i, "u", f"<p>page {i}</p>" * 50) for i in range(20)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/archives")
+    (file,) = Path(f"{scratch}/archives").glob("part-*")
+    archive = bytearray(file.read_bytes())
+    archive[archive.index(b"page 7<")] ^= 0xFF
+    rows = list(salvage(bytes(archive)))
+    assert len({r["record_id"] for r in rows if "problem" not in r}) == 19
+    assert sum("problem" in r for r in rows) == 1
