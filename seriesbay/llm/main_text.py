@@ -31,6 +31,10 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 SILENT = set("head script style noscript template title svg iframe object select textarea button canvas audio video math".split())
+#: Elements that can stand in a page's head; any other one ends it, as its end tag may be left out.
+IN_HEAD = set("head html base basefont bgsound link meta title style script noscript noframes template".split())
+#: Elements of other markup languages, which a slash in their tag closes.
+FOREIGN = {"svg", "math"}
 #: Elements that end an open one of the same kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Words of classes, ids and roles, and element names, that tell what an element is for.
@@ -62,6 +66,8 @@ class Page(HTMLParser):
         self._end_line()
 
     def handle_starttag(self, tag, attrs):
+        if self.silent == ["head"] and tag not in IN_HEAD:
+            self.silent.clear()
         if self.silent:
             if tag in SILENT and tag not in VOID:
                 self.silent.append(tag)
@@ -108,6 +114,8 @@ class Page(HTMLParser):
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN:
+            self.silent.pop()
 
     def handle_endtag(self, tag):
         if self.silent:
@@ -124,6 +132,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.silent == ["head"] and data.strip():
+            self.silent.clear()
         if not self.silent:
             self.line.append(data)
             if self.links:

@@ -46,3 +46,9 @@ def test_table(spark):
     story = "\n\n".join([STORY[0], STORY[1].replace("&amp;", "&"), STORY[2], "Last words of the story, which end here."])
     assert found == [(1, "u", story), (2, None, story), (3, "u", ""), (4, "u", ""), (5, "u", ""), (1, "u", story)]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_heads_without_end_tag_and_self_closed_drawings():
+    shown = lambda html: [text for _, text in Page(html).blocks]
+    for start in ("<body>", "<p>", "<body class='x'><svg/>", "<svg viewBox='0 0 1 1'/>", "<svg><svg/><text>No</text></svg>", "<math/>", "</head><body>", ""):
+        assert shown(f"<html><head><meta charset='utf-8'><title>No</title><style>p{{}}</style>\n{start}Story") == ["Story"]
