@@ -20,13 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesbay.llm.bloom import Filters, built_filters, may_hold
 from seriesbay.llm.tokens import mixed
 from seriesbay.session import checkpointed
 
-#: Bits per word that the filters are planned for, and the bytes that they never exceed together.
-WORD_BITS, FILTER_BYTES = 16, 64 << 20
-#: Blocks of a filter that one task fills at once.
-CHUNK = 1 << 13
+#: Bytes that the filters never exceed together.
+FILTER_BYTES = 64 << 20
 #: Edited words probed at once.
 PROBES = 1 << 21
 
@@ -34,14 +33,6 @@ _PLACE = np.uint64(0x9E3779B97F4A7C15)
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-class Filters(NamedTuple):
-    """64-bit blocks of all filters; by word length, the filter's first block and its number of blocks less one."""
-
-    blocks: np.ndarray
-    first: np.ndarray
-    last: np.ndarray
-
-
 class Letters(NamedTuple):
     """All letters of several words: code points, places within their words, and the words' numbers and lengths."""
 
@@ -90,7 +81,7 @@ def spelling_variants(words: DataFrame, min_length: int = 7, min_count: int = 2,
 
 def near_words(known: DataFrame) -> DataFrame:
     """Each ``word`` with each ``other`` one edit away and its count ``other_n``, in both directions."""
-    filters = known.sparkSession.sparkContext.broadcast(_filters(known))
+    filters = known.sparkSession.sparkContext.broadcast(built_filters(known.select("key", F.col("length").alias("part")), FILTER_BYTES))
     alphabet = known.mapInArrow(_alphabet, "letter string").distinct().toArrow().column("letter").to_pylist()
     edits = known.select("word", "key").mapInArrow(
         lambda batches: _probed(batches, sorted(alphabet), filters.value), "target long, source long, place int, letter string"
@@ -135,52 +126,6 @@ def _alphabet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sorted(set().union(*batch.column("word").to_pylist())), pa.string())], names=["letter"])
 
 
-def _bits(keys: np.ndarray) -> np.ndarray:
-    """The bits of its block that a key sets."""
-    one, low = np.uint64(1), np.uint64(63)
-    bits = one << (keys & low)
-    for shift in (6, 12, 18):
-        bits |= one << ((keys >> np.uint64(shift)) & low)
-    return bits
-
-
-def _filters(known: DataFrame) -> Filters:
-    """Filters of all words. Tasks fill stretches of them, which the driver puts side by side."""
-    sizes = known.groupBy("length").count().orderBy("length").toArrow()
-    lengths, counts = sizes.column("length").to_numpy(), sizes.column("count").to_numpy()
-    bits = min(WORD_BITS, FILTER_BYTES * 4 / max(1, counts.sum()))
-    blocks = 1 << np.ceil(np.log2(np.maximum(1, counts * bits / 64))).astype(np.int64)
-    # Lengths without words share the first block, which stays empty.
-    longest = int(lengths.max(initial=0))
-    first, last = np.zeros(longest + 2, np.int64), np.zeros(longest + 2, np.uint64)
-    first[lengths], last[lengths] = 1 + np.cumsum(blocks) - blocks, blocks - 1
-
-    def placed(batches):
-        for batch in batches:
-            keys, length = batch.column("key").to_numpy().view(np.uint64), batch.column("length").to_numpy()
-            at = first[length] + ((keys >> np.uint64(32)) & last[length]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(at // CHUNK), pa.array(at % CHUNK), pa.array(_bits(keys).view(np.int64))], names=["chunk", "block", "bits"])
-
-    def filled(table):
-        part = np.zeros(CHUNK, np.uint64)
-        np.bitwise_or.at(part, table.column("block").to_numpy(), table.column("bits").to_numpy().view(np.uint64))
-        return pa.table({"chunk": table.column("chunk")[:1], "part": pa.array([part.tobytes()], pa.binary())})
-
-    parts = known.select("key", "length").mapInArrow(placed, "chunk long, block long, bits long")
-    parts = parts.groupBy("chunk").applyInArrow(filled, "chunk long, part binary").toArrow()
-    out = np.zeros(-(-int(1 + blocks.sum()) // CHUNK) * CHUNK, np.uint64)
-    for chunk, part in zip(parts.column("chunk").to_pylist(), parts.column("part").to_pylist(), strict=True):
-        out[chunk * CHUNK : (chunk + 1) * CHUNK] = np.frombuffer(part, np.uint64)
-    return Filters(out, first, last)
-
-
-def _may_hold(filters: Filters, keys: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Whether the filter of the given length may hold each key."""
-    block = filters.blocks[filters.first[lengths] + ((keys >> np.uint64(32)) & filters.last[lengths]).astype(np.int64)]
-    bits = _bits(keys)
-    return (block & bits) == bits
-
-
 def _probed(batches: Iterator[pa.RecordBatch], alphabet: list[str], filters: Filters) -> Iterator[pa.RecordBatch]:
     """Edits that may lead to another word: each deletion, and each replacement by a later letter.
 
@@ -203,7 +148,7 @@ def _probed(batches: Iterator[pa.RecordBatch], alphabet: list[str], filters: Fil
             shorter = stay[at] - stay[starts[word]] + moved[ends[word]] - moved[at + 1]
             # Of equal letters in a row, only the first is deleted.
             fresh = (place == 0) | (code != found.codes[at - 1])
-            hit = np.flatnonzero(fresh & _may_hold(filters, shorter, found.lengths[word] - 1))
+            hit = np.flatnonzero(fresh & may_hold(filters, shorter, found.lengths[word] - 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shorter[hit].view(np.int64)), pa.array(keys[word[hit]].view(np.int64)), pa.array(place[hit], pa.int32()), pa.array([""] * len(hit), pa.string())], names=names
             )
@@ -211,7 +156,7 @@ def _probed(batches: Iterator[pa.RecordBatch], alphabet: list[str], filters: Fil
             other = _hashes(codes[None, :], places[:, None])[which] + (keys[word] - own[at])[:, None]
             row, letter = np.nonzero(codes[None, :] > code[:, None])
             probe = other[row, letter]
-            hit = np.flatnonzero(_may_hold(filters, probe, found.lengths[word][row]))
+            hit = np.flatnonzero(may_hold(filters, probe, found.lengths[word][row]))
             row, letter = row[hit], letter[hit]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(probe[hit].view(np.int64)), pa.array(keys[word[row]].view(np.int64)), pa.array(place[row], pa.int32()), pa.array(alphabet, pa.string()).take(pa.array(letter))], names=names
