@@ -25,6 +25,8 @@ VOCABULARY = "piece_bpe_32k.model"
 SAMPLE = 1500
 #: Bytes of the longest piece used, and of the stretches into which longer words are cut.
 PIECE, STRETCH = 8, 24
+#: Numbers that a task computes at once, over all languages.
+SUMS = 1 << 22
 UNDETERMINED = "und"
 
 _KEEP = [np.uint64((1 << (8 * n)) - 1) for n in range(PIECE + 1)]
@@ -80,7 +82,7 @@ def learn_languages(labelled: DataFrame, pieces: list[bytes], sample: int = SAMP
     sizes = np.array([len(w) for w in words], np.int64)
     for _ in range(rounds if languages else 0):
         expected = [np.full(c.shape, 1e-3) for c in model.chances]
-        for text, at, size, of in _stretches(data, np.cumsum(sizes) - sizes, sizes):
+        for text, at, size, of in _stretches(data, np.cumsum(sizes) - sizes, sizes, len(languages)):
             _expect(model, text, at, size, seen[of], expected)
         total = sum(e.sum(0) for e in expected)
         model = model._replace(chances=[e / total for e in expected])
@@ -88,8 +90,9 @@ def learn_languages(labelled: DataFrame, pieces: list[bytes], sample: int = SAMP
     return model._replace(keys=[k[u] for k, u in zip(keys, used, strict=True)], chances=[c[u] for c, u in zip(model.chances, used, strict=True)])
 
 
-def _stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, some: int = 40_000) -> Iterator[tuple]:
+def _stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, languages: int) -> Iterator[tuple]:
     """The words, each behind a blank, cut into stretches: bytes, places, sizes and word numbers."""
+    some = 1 + SUMS // (STRETCH * max(1, languages))
     for first in range(0, len(starts), some):
         start, size = starts[first : first + some], sizes[first : first + some] + 1
         ends = np.cumsum(size)
@@ -149,7 +152,7 @@ def language_scores(column: pa.Array, model: PieceModel) -> np.ndarray:
     starts, sizes, bounds = word_spans(data, offsets)
     _, first, word = np.unique(span_hashes(data, starts, sizes), return_index=True, return_inverse=True)
     logs = np.zeros((len(first), len(model.languages)))
-    for text, at, size, of in _stretches(data, starts[first], sizes[first]):
+    for text, at, size, of in _stretches(data, starts[first], sizes[first], len(model.languages)):
         sums = _forward(model, size, _steps(model, text, at, size))[size, np.arange(len(size))]
         np.add.at(logs, of, np.log(np.maximum(sums, 1e-300)))
     out = np.zeros((len(column), len(model.languages)))
@@ -160,22 +163,34 @@ def language_scores(column: pa.Array, model: PieceModel) -> np.ndarray:
     return out
 
 
+def _best(column: pa.Array, model: PieceModel) -> tuple[np.ndarray, np.ndarray]:
+    """The most probable language of every text, or ``und``, and its score."""
+    lettered = np.array([any(map(str.isalpha, text or "")) for text in column.to_pylist()])
+    if not model.languages:
+        return np.full(len(column), UNDETERMINED, object), np.zeros(len(column))
+    logs = language_scores(column, model)
+    score = 1 / np.exp(logs - logs.max(1)[:, None]).sum(1)
+    return np.where(lettered, np.array(model.languages, object)[logs.argmax(1)], UNDETERMINED), np.where(lettered, score, 0.0)
+
+
 def _predicted(batches: Iterator[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    names = np.array([*model.languages, UNDETERMINED], object)
     for batch in slices(batches):
-        texts = batch.column("text").to_pylist()
-        lettered = np.array([any(map(str.isalpha, text or "")) for text in texts])
-        best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-        if model.languages:
-            logs = language_scores(batch.column("text"), model)
-            top = logs.argmax(1)
-            best = np.where(lettered, top, best)
-            score = np.where(lettered, 1 / np.exp(logs - logs.max(1)[:, None]).sum(1), 0.0)
-        rest = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
-        yield pa.RecordBatch.from_arrays(
-            [*rest, pa.array(names[best], pa.string()), pa.array(score)],
-            names=[*(n for n in batch.schema.names if n != "text"), "lang_pred", "score"],
-        )
+        names, score = _best(batch.column("text"), model)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
+
+
+def in_known_languages(docs: DataFrame, model: PieceModel, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose language is told with a score of ``least`` or more.
+
+    Each row is judged by its own ``text``, where it is read. Null texts and texts without a letter leave.
+    """
+
+    def kept(batches):
+        for batch in slices(batches):
+            names, score = _best(batch.column("text"), model)
+            yield batch.filter(pa.array((names != UNDETERMINED) & (score >= least)))
+
+    return docs.mapInArrow(kept, docs.schema)
 
 
 def predict_languages(docs: DataFrame, model: PieceModel) -> DataFrame:

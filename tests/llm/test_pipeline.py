@@ -36,3 +36,25 @@ def test_what_each_stage_removes(spark, scratch):
 def test_documents_without_labels_stay(spark, scratch):
     docs = spark.createDataFrame([(1, "some words", None), (2, "... 123", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.in_known_language(spark, docs, scratch).collect()} == {1, 4}
+
+
+def test_rows_that_share_an_id_are_judged_on_their_own(spark, scratch):
+    passage, item = made_up(900, 60), made_up(901, 30)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = {name: made_up(i, 100) for i, name in enumerate(["good", "also good", "third", "fourth"])}
+    rows = [(1, texts["good"]), (1, f"{made_up(50, 50)} {item} {made_up(51, 50)}"), (1, "... 123"), (None, texts["also good"]), (None, f"{item} {made_up(52, 70)}")]
+    rows += [(2, texts["third"] + " " + passage), (3, texts["fourth"] + " " + passage), (3, texts["good"] + " more"), (3, None)]
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+    kept = [r.text for r in docs.collect()]
+    assert sum(text.startswith(texts["good"]) for text in kept) == 1
+    assert texts["also good"] in kept
+    assert sum(passage in text for text in kept) == 1
+    assert len(kept) == 4
+
+
+def test_an_empty_table_passes_all_stages(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
