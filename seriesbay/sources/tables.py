@@ -59,6 +59,13 @@ def read_if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
         return None
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder, or none if it doesn't exist. Only the listing reaches the driver."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, landing_dir: str | None = None, max_files: int | None = None
 ) -> DataFrame:
