@@ -7,7 +7,7 @@ results, so bodies are never shuffled; only the quarantine, which keeps them, mo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesbay.functions import feeds as fx
@@ -45,22 +45,27 @@ def profile_attempts(payloads: DataFrame) -> DataFrame:
     return a.drop("_r").withColumn("outcome", outcome)
 
 
-def data_row_fields(profiles: DataFrame) -> DataFrame:
+def data_row_fields(profiles: DataFrame, with_attempts: bool = False) -> DataFrame:
     """One row per data line after a body's header: line_no (1-based among clean lines) and fields.
 
     Lines with more fields than the header are skipped; shorter ones are padded with nulls. Each
     row also carries the column positions and ``uses_primary_dates``, whether any data row of the
     body has a date in the primary form; the form is chosen once per body, before exploding, so
-    no window or shuffle is needed. Rows of landed copies repeat.
+    no window or shuffle is needed. Rows of landed copies repeat. ``with_attempts`` adds one row
+    without line_no and fields for each attempt, so that those without data rows aren't lost.
     """
-    with_header = profiles.where(F.col("header_line").isNotNull()).drop("body", "header_text", "header_fields")
-    b = pinned(with_header, "line_fields", F.transform("lines", fx.csv_fields)).drop("lines")
+    if not with_attempts:
+        profiles = profiles.where(F.col("header_line").isNotNull())
+    b = pinned(profiles.drop("body", "header_text", "header_fields"), "line_fields", F.transform("lines", fx.csv_fields)).drop("lines")
     data = F.filter(
         F.slice("line_fields", F.col("header_line") + 1, F.greatest(F.size("line_fields"), F.lit(1))),
         lambda f: F.size(f) <= F.col("header_width"),
     )
     uses_primary = F.exists(data, lambda f: fx.primary_date(fx.field_text(f, F.col("date_pos"))).isNotNull())
     b = b.withColumn("uses_primary_dates", F.coalesce(uses_primary, F.lit(False)))
+    lines = F.col("line_fields")
+    if with_attempts:
+        lines = F.when(F.size(lines) > 0, lines).otherwise(F.array(F.lit(None).cast("array<string>")))
     rows = b.select(
         *ATTEMPT,
         "landed_at",
@@ -71,10 +76,17 @@ def data_row_fields(profiles: DataFrame) -> DataFrame:
         "value_pos",
         "resolved_by",
         "uses_primary_dates",
-        F.posexplode("line_fields").alias("pos", "fields"),
+        F.posexplode(lines).alias("pos", "fields"),
     )
-    kept = rows.where((F.col("pos") + 1 > F.col("header_line")) & (F.size("fields") <= F.col("header_width")))
-    return kept.select(
+    is_data = (F.col("pos") + 1 > F.col("header_line")) & (F.size("fields") <= F.col("header_width"))
+    if with_attempts:
+        # A body's first line is never a data row, so it can stand for the attempt.
+        is_data = F.coalesce(is_data, F.lit(False))
+        rows = rows.where(is_data | (F.col("pos") == 0))
+        rows = rows.withColumn("pos", F.when(is_data, F.col("pos"))).withColumn("fields", F.when(F.col("pos").isNotNull(), F.col("fields")))
+    else:
+        rows = rows.where(is_data)
+    return rows.select(
         *ATTEMPT,
         "landed_at",
         (F.col("pos") + 1).cast("int").alias("line_no"),
@@ -89,13 +101,14 @@ def data_row_fields(profiles: DataFrame) -> DataFrame:
     )
 
 
-def observation_rows(profiles: DataFrame) -> DataFrame:
+def observation_rows(profiles: DataFrame, with_attempts: bool = False) -> DataFrame:
     """Typed rows of every data row of resolved bodies: series_id, date_id, value, null release_date.
 
     Incomplete rows are kept; dropping them is a later step. Rows of landed copies repeat.
+    ``with_attempts`` adds an empty row for each usable attempt, see ``data_row_fields``.
     """
-    resolved = profiles.where(F.col("resolved_by").isin("name", "position"))
-    rows = data_row_fields(resolved)
+    wanted = F.col("outcome") == fx.USABLE if with_attempts else F.col("resolved_by").isin("name", "position")
+    rows = data_row_fields(profiles.where(wanted), with_attempts)
     typed = pinned_struct(
         rows,
         [*ATTEMPT, "line_no", "landed_at"],
@@ -127,15 +140,22 @@ def first_good_payload(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def rows_of_chosen(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The complete typed rows of each request's first usable attempt, each once."""
-    chosen = first_good_payload(outcomes).select("request_id", F.col("chosen_attempt").alias("attempt"))
-    return rows.dropna(subset=["series_id", "date_id", "value"]).join(chosen, ATTEMPT, "left_semi").dropDuplicates(ROW)
+def chosen_rows(profiles: DataFrame) -> DataFrame:
+    """The complete typed rows of each request's first usable attempt, and an empty row for that attempt.
+
+    The attempt is chosen among the rows that its bodies were parsed into, so each body is read and
+    parsed once. A request's rows meet in one task; they are those of a few responses.
+    """
+    rows = observation_rows(profiles, with_attempts=True)
+    complete = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
+    first = F.min("attempt").over(Window.partitionBy("request_id"))
+    rows = rows.where(F.col("line_no").isNull() | complete).withColumn("_first", first)
+    return rows.where(F.col("attempt") == F.col("_first")).drop("_first").dropDuplicates(ROW)
 
 
 def parsed_observations(profiles: DataFrame) -> DataFrame:
     """Complete typed rows of each request's chosen attempt, with landed_at of that attempt."""
-    return rows_of_chosen(observation_rows(profiles), attempt_outcomes(profiles))
+    return chosen_rows(profiles).where(F.col("line_no").isNotNull())
 
 
 def staged_profiles(profiles: DataFrame) -> DataFrame:
@@ -192,15 +212,10 @@ def run_summary(requests: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def request_coverage(requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per successful request: asked codes the response lacked, and returned codes not asked for."""
-    status = first_good_payload(attempt_outcomes(profiles)).where(F.col("outcome") == "ok").select("request_id")
-    returned = (
-        parsed_observations(profiles)
-        .groupBy("request_id")
-        .agg(F.array_sort(F.collect_set("series_id")).alias("returned_codes"))
-    )
+    returned = chosen_rows(profiles).groupBy("request_id").agg(F.array_sort(F.collect_set("series_id")).alias("returned_codes"))
     asked = requests.select("request_id", F.array_sort(F.array_distinct(F.filter("series_codes", lambda c: c.isNotNull()))).alias("asked_codes"))
-    joined = status.join(asked, "request_id", "inner").join(returned, "request_id", "left")
-    got = F.coalesce(F.col("returned_codes"), F.array().cast("array<string>"))
+    joined = returned.join(asked, "request_id", "inner")
+    got = F.col("returned_codes")
     return joined.select(
         "request_id",
         F.size("asked_codes").cast("int").alias("asked"),

@@ -61,7 +61,7 @@ def stale_series_causes(validated: DataFrame, requests: DataFrame, profiles: Dat
     last = asked.groupBy("series_id").agg(F.max("request").getField("request_id").alias("request_id"))
     outcomes = feed_ops.attempt_outcomes(profiles)
     newest = (
-        feed_ops.rows_of_chosen(feed_ops.observation_rows(profiles), outcomes)
+        feed_ops.parsed_observations(profiles)
         .groupBy("request_id", "series_id")
         .agg(F.max("date_id").alias("newest_feed_date"))
     )

@@ -18,8 +18,10 @@ from seriesbay.functions.conform import clean_series_id
 from seriesbay.operators import batches as ops
 from seriesbay.operators import history, quality, warehouse
 from seriesbay.operators.facts import repair_fact_keys
+from seriesbay.plans import standing
 from seriesbay.plans.store import new_version, write_version
 from seriesbay.session import work_dir
+from seriesbay.sources.partitions import PartitionedTables
 from seriesbay.sources.tables import read_table, read_tables, write_and_reload
 
 log = logging.getLogger(__name__)
@@ -117,12 +119,20 @@ def fact_key_repair(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def observation_upsert(
-    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = UPSERT_RUN_TS, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, run_ts: dt.datetime = UPSERT_RUN_TS, out_root: str | None = None
 ) -> DataFrame:
-    """Upsert the whole batch into the facts at run_ts; writes and returns the new fact table."""
-    b, facts = read_tables(spark, tables_dir, "observation_batches", "fact_observation")
-    new_facts = warehouse.observation_upsert(b, facts, run_ts)
-    return write_and_reload(spark, new_facts, out_dir or work_dir(spark, "observation_upsert"), "fact_observation")
+    """Upsert the whole batch into the facts at run_ts; returns the resulting fact rows.
+
+    With the ``out_root`` of an earlier upsert or load, the batch goes into the facts that it left,
+    and only the partitions of the batch's series are written.
+    """
+    tables = PartitionedTables(spark, out_root or work_dir(spark, "observation_upsert"))
+    rows = ops.batch_last_write_wins(_batches(spark, tables_dir)).select(
+        *ops.KEY, "value", "release_date", F.lit(run_ts).cast("timestamp").alias("fetched_at"), F.lit(None).cast("bigint").alias("delivery")
+    )
+    incoming = write_and_reload(spark, rows, f"{tables.root}/staging-{new_version()}", "batch_rows")
+    standing.upsert(spark, tables_dir, tables, incoming)
+    return standing.current_facts(tables)
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
@@ -130,37 +140,10 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
 
     Loads with an oversized value or an unknown series are rejected whole. Accepted loads upsert
     by key (last write wins), stamped with their receipt time, and add their unseen dates to
-    dim_date. The delivered rows are conformed once into a staging table; the verdicts and the
-    winning rows are staged too, so every later table reads typed Parquet instead of cleaning
-    text again. All tables and the per-load report (status and conformed row count) are then
-    written to a new version folder, committed only after every write succeeded.
+    dim_date. With the ``out_root`` of an earlier load, only loads that are new since then are read,
+    and only the partitions of their series are written. See ``seriesbay.plans.standing``.
     """
-    b, facts, dim_series, dim_date = read_tables(
-        spark, tables_dir, "observation_batches", "fact_observation", "dim_series", "dim_date"
-    )
-    root = out_root or work_dir(spark, "warehouse_load")
-    staging = f"{root}/staging-{new_version()}"
-    conformed = write_and_reload(spark, ops.conform_rows(b), staging, "conformed_rows")
-    verdicts = write_and_reload(spark, ops.load_verdicts(conformed, dim_series), staging, "load_verdicts")
-    winners = write_and_reload(
-        spark, warehouse.load_winners(warehouse.accepted_only(conformed, verdicts)), staging, "load_winners"
-    )
-    report = verdicts.select(
-        "load_id",
-        "status",
-        F.when(F.col("status") == "accepted", F.col("rows_kept")).cast("bigint").alias("row_count"),
-    )
-    folder = write_version(
-        spark,
-        root,
-        {
-            "fact_observation": warehouse.upsert_facts(facts, winners),
-            "dim_date": warehouse.extend_date_dimension(dim_date, winners.select("date_id")),
-            "dim_series": dim_series,
-            "load_report": report,
-        },
-    )
-    return spark.read.parquet(f"{folder}/fact_observation.parquet")
+    return standing.load_deliveries(spark, tables_dir, out_root or work_dir(spark, "warehouse_load")).facts
 
 
 @dataclass

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from seriesbay.plans import loads
-from seriesbay.plans.store import current_version_dir
-from seriesbay.schemas import FEED_PAYLOADS
-from seriesbay.sources.tables import read_table, table_path
+from seriesbay.plans import loads, standing
+from seriesbay.schemas import DIM_DATE, FEED_PAYLOADS
+from seriesbay.sources.partitions import PartitionedTables
+from seriesbay.sources.tables import read_table
 from seriesbay.streaming import payloads
 from seriesbay.streaming.sinks import BatchVersions
 
@@ -32,18 +33,24 @@ def test_replayed_batch_is_skipped(spark, scratch):
     assert [(r.request_id, r.attempt, r.reason) for r in rows.collect()] == [("r1", 1, "html")]
 
 
-def test_warehouse_load_writes_one_committed_version(spark, sf001, scratch):
+def test_warehouse_load_commits_all_its_tables_together(spark, sf001, scratch):
     root = f"{scratch}/load"
     facts = loads.warehouse_load(spark, sf001, out_root=root)
-    folder = current_version_dir(spark, root)
-    assert folder is not None
-    for name in ("fact_observation", "dim_date", "dim_series", "load_report"):
-        assert spark.read.parquet(table_path(folder, name)).count() > 0
-    assert facts.count() == spark.read.parquet(table_path(folder, "fact_observation")).count()
-    report = spark.read.parquet(table_path(folder, "load_report"))
+    tables = PartitionedTables(spark, root)
+    assert {folder.split("/v-")[1].split("/")[0] for held in tables.folders.values() for folder in held.values()} == {os.path.basename(tables.newest)}
+    assert facts.count() == tables.read(standing.FACTS, standing.FACTS_SCHEMA).count() > 0
+    report = tables.read(standing.LOADS, standing.LOADS_SCHEMA)
     assert report.where((F.col("status") == "accepted") & F.col("row_count").isNull()).count() == 0
     assert report.where((F.col("status") != "accepted") & F.col("row_count").isNotNull()).count() == 0
     batches = read_table(spark, sf001, "observation_batches")
     assert report.count() == batches.select("load_id").distinct().count()
-    dates = spark.read.parquet(table_path(folder, "dim_date"))
+    dates = tables.read(standing.DATES, DIM_DATE)
     assert facts.join(dates, "date_id", "left_anti").join(read_table(spark, sf001, "fact_observation"), ["series_id", "date_id"], "left_anti").count() == 0
+
+
+def test_upserting_a_batch_twice_changes_only_the_load_time(spark, sf001, scratch):
+    first = loads.observation_upsert(spark, sf001, dt.datetime(2027, 1, 1), out_root=scratch)
+    again = loads.observation_upsert(spark, sf001, dt.datetime(2027, 1, 2), out_root=scratch)
+    drop = lambda rows: rows.select("series_id", "date_id", "value", "release_date")
+    assert drop(first).exceptAll(drop(again)).count() == drop(again).exceptAll(drop(first)).count() == 0
+    assert again.where("fetched_at = timestamp'2027-01-02'").count() == first.where("fetched_at = timestamp'2027-01-01'").count() > 0
