@@ -19,7 +19,7 @@ from seriesbay.operators import batches as ops
 from seriesbay.operators import history, quality, warehouse
 from seriesbay.operators.facts import repair_fact_keys
 from seriesbay.plans import standing
-from seriesbay.plans.store import new_version, write_version
+from seriesbay.plans.store import new_version
 from seriesbay.session import work_dir
 from seriesbay.sources.partitions import PartitionedTables
 from seriesbay.sources.tables import read_table, read_tables, write_and_reload
@@ -148,14 +148,14 @@ def warehouse_load(spark: SparkSession, tables_dir: str, out_root: str | None =
 
 @dataclass
 class PlainLoad:
-    """What loading a plain batch did: rows left after cleaning, unknown series, and the version written.
+    """What loading a plain batch did: rows left after cleaning, unknown series, and the tables after it.
 
-    With unknown series the whole batch is rejected. ``version_dir`` is None if nothing was written.
+    With unknown series the whole batch is rejected. ``tables`` is None if nothing was written.
     """
 
     row_count: int
     unknown_series: DataFrame | None = None
-    version_dir: str | None = None
+    tables: PartitionedTables | None = None
 
 
 def load_plain_batch(
@@ -163,24 +163,18 @@ def load_plain_batch(
 ) -> PlainLoad:
     """Load a batch of series_id, date_id, value and release_date, without load ids or delivery order.
 
-    An empty batch loads nothing, whatever its columns. Facts and dates are written to a new
-    version folder and committed together.
+    An empty batch loads nothing, whatever its columns. Its rows replace whatever is stored. With the
+    ``out_root`` of an earlier load, only the partitions of the batch's series are written.
     """
     if batch.isEmpty():
         return PlainLoad(0)
-    facts, dim_series, dim_date = read_tables(spark, tables_dir, "fact_observation", "dim_series", "dim_date")
-    root = out_root or work_dir(spark, "plain_batch_load")
-    rows = write_and_reload(spark, warehouse.plain_batch_rows(batch), f"{root}/staging-{new_version()}", "batch_rows")
-    unknown = rows.select("series_id").distinct().join(dim_series.select("series_id"), "series_id", "left_anti")
+    tables = PartitionedTables(spark, out_root or work_dir(spark, "plain_batch_load"))
+    rows = write_and_reload(spark, warehouse.plain_batch_rows(batch), f"{tables.root}/staging-{new_version()}", "batch_rows")
+    unknown = rows.select("series_id").distinct().join(read_table(spark, tables_dir, "dim_series").select("series_id"), "series_id", "left_anti")
     if not unknown.isEmpty():
         return PlainLoad(rows.count(), unknown)
-    winners = warehouse.plain_batch_winners(rows, run_ts)
-    tables = {
-        "fact_observation": warehouse.upsert_facts(facts, winners),
-        "dim_date": warehouse.extend_date_dimension(dim_date, rows),
-        "dim_series": dim_series,
-    }
-    return PlainLoad(rows.count(), version_dir=write_version(spark, root, tables))
+    standing.upsert(spark, tables_dir, tables, warehouse.plain_batch_winners(rows, run_ts).withColumn("delivery", F.lit(None).cast("bigint")))
+    return PlainLoad(rows.count(), tables=tables)
 
 
 def plain_batch_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = UPSERT_RUN_TS) -> DataFrame:
@@ -188,7 +182,7 @@ def plain_batch_load(spark: SparkSession, tables_dir: str, run_ts: dt.datetime =
     loaded = load_plain_batch(spark, tables_dir, read_table(spark, tables_dir, "observation_archive"), run_ts)
     if loaded.unknown_series is not None:
         log.warning("batch of %d rows rejected: it names series that the catalog lacks", loaded.row_count)
-    return read_table(spark, loaded.version_dir or tables_dir, "fact_observation")
+    return standing.current_facts(loaded.tables) if loaded.tables else read_table(spark, tables_dir, "fact_observation")
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from seriesbay.plans import standing
 from seriesbay.plans.loads import UPSERT_RUN_TS, load_plain_batch
 from seriesbay.schemas import DIM_DATE, DIM_SERIES, FACT_OBSERVATION, OBSERVATION_ARCHIVE
-from seriesbay.sources.tables import read_table, write_table
+from seriesbay.sources.tables import write_table
 
 DAY = dt.date(2025, 1, 31)
 
@@ -36,7 +37,7 @@ def test_empty_and_incomplete_batches(spark, warehouse):
 
 def test_unknown_series_reject_the_batch(spark, warehouse):
     loaded = load_plain_batch(spark, warehouse, _batch(spark, ("A", DAY, Decimal(2), None), ("B", DAY, Decimal(2), None)), UPSERT_RUN_TS)
-    assert loaded.version_dir is None
+    assert loaded.tables is None
     assert [r.series_id for r in loaded.unknown_series.collect()] == ["B"]
 
 
@@ -46,11 +47,12 @@ def test_repeats_and_reloading(spark, warehouse):
         spark, (" A\t", DAY, Decimal(2), release), ("A", DAY, Decimal(3), release), ("A", DAY, Decimal(9), None),
         ("A", dt.date(2025, 2, 28), Decimal(4), None), ("A", None, Decimal(4), None), (None, DAY, Decimal(4), None),
     )
-    first = load_plain_batch(spark, warehouse, batch, UPSERT_RUN_TS)
+    root = f"{warehouse}/standing"
+    first = load_plain_batch(spark, warehouse, batch, UPSERT_RUN_TS, out_root=root)
     assert first.row_count == 4
-    facts = Counter(map(tuple, read_table(spark, first.version_dir, "fact_observation").drop("fetched_at").collect()))
+    facts = Counter(map(tuple, standing.current_facts(first.tables).drop("fetched_at").collect()))
     assert facts == Counter([("A", DAY, Decimal(3), release), ("A", dt.date(2025, 2, 28), Decimal(4), None)])
-    dates = {tuple(r) for r in read_table(spark, first.version_dir, "dim_date").collect()}
+    dates = {tuple(r) for r in first.tables.read(standing.DATES, DIM_DATE).collect()}
     assert dates == {(DAY, 2025, 1, 1), (dt.date(2025, 2, 28), 2025, 1, 2)}
-    again = load_plain_batch(spark, first.version_dir, batch, UPSERT_RUN_TS)
-    assert Counter(map(tuple, read_table(spark, again.version_dir, "fact_observation").drop("fetched_at").collect())) == facts
+    again = load_plain_batch(spark, warehouse, batch, UPSERT_RUN_TS, out_root=root)
+    assert Counter(map(tuple, standing.current_facts(again.tables).drop("fetched_at").collect())) == facts

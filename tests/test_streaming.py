@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from seriesbay.operators import feeds as feed_ops
 from seriesbay.plans import refresh
+from seriesbay.schemas import FEED_PAYLOADS
+from seriesbay.sources.partitions import PartitionedTables
 from seriesbay.sources.tables import read_table
 from seriesbay.streaming import observations, payloads
 
@@ -97,6 +99,17 @@ def test_attempts_spread_over_batches_with_gaps(spark, odd, scratch):
         streamed = payloads.incremental_refresh(spark, odd, work=f"{scratch}/work", landing_dir=landing) if number in (2, 1) else None
     _same(streamed, refresh.run_refresh(spark, odd, payloads=given).facts)
 
+    # Made-up response of one series: only the partition of that series is written.
+    before = PartitionedTables(spark, f"{scratch}/work/warehouse").folders[payloads.FACTS]
+    series = read_table(spark, odd, "dim_series").agg(F.min("series_id")).first()[0]
+    late = [("rq99-9999999", 1, 1, dt.datetime(2026, 12, 31), f"DATE,SERIES,VALUE\n31 Dec 2026,{series},1.5\n")]
+    late = spark.createDataFrame(late, FEED_PAYLOADS)
+    late.coalesce(1).write.mode("append").parquet(landing)
+    streamed = payloads.incremental_refresh(spark, odd, work=f"{scratch}/work", landing_dir=landing)
+    after = PartitionedTables(spark, f"{scratch}/work/warehouse").folders[payloads.FACTS]
+    assert sum(after[partition] != before.get(partition) for partition in after) == 1
+    _same(streamed, refresh.run_refresh(spark, odd, payloads=given.unionByName(late)).facts)
+
 
 def test_refresh_from_a_stream_of_landed_files(spark, odd, scratch):
     given = read_table(spark, odd, "feed_payloads").where("length(body) > 0").dropDuplicates(["request_id", "attempt"])
