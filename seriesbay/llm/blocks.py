@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seriesbay.llm.tokens import mixed
 
+#: Text bytes whose values one shard holds, on average.
+SHARD_BYTES = 6 << 20
 
-def shard_count(spark: SparkSession) -> int:
-    """Shards of an exchange: they follow the session's shuffle partitions, so each stays small."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
+
+def shard_count(docs: DataFrame) -> int:
+    """Shards of an exchange about ``text``: they follow the text's size, so that each stays small."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:

@@ -26,8 +26,8 @@ from seriesbay.sources.tables import table_path
 
 #: Characters of a leaf.
 LEAF = 2048
-#: Words whose encoding a task remembers; bounds its memory.
-REMEMBERED = 500_000
+#: Bytes of words and their encodings that a task remembers, and what each takes besides.
+REMEMBERED, ENTRY = 64 << 20, 200
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -42,6 +42,13 @@ class Spans(NamedTuple):
         return Spans(self.ids[low:high], self.starts[low:high], self.ends[low:high])
 
 
+class Stretch(NamedTuple):
+    """A long text without a blank, and its tokens."""
+
+    text: str
+    spans: Spans
+
+
 class TreeEncoder:
     """Encodes and decodes like the tokenizer that ``definition`` (its JSON file's text) describes.
 
@@ -62,13 +69,14 @@ class TreeEncoder:
         self.leaf = leaf
         self.tokens = {i: token for token, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.marks = {mark: self._ids(mark) for mark in ".,;:!?"}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers, side by side."""
         trees = [self._leaves(text) for text in texts]
         self._learn({word for tree in trees for leaf in tree for word in leaf})
-        return [b"".join(map(self.known.__getitem__, self._joined(tree))) for tree in trees]
+        return [b"".join(map(self._encoded, self._joined(tree))) for tree in trees]
 
     def decode(self, ids: bytes) -> str:
         """The text that the tokenizer gives for the ids, special tokens included."""
@@ -77,6 +85,9 @@ class TreeEncoder:
     def _ids(self, text: str) -> bytes:
         return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encoded(self, word: str | Stretch) -> bytes:
+        return word.spans.ids.tobytes() if isinstance(word, Stretch) else self.known[word]
+
     def _leaves(self, text: str) -> list[list[str]]:
         parts = 1 << (max(1, -(-len(text) // self.leaf)) - 1).bit_length()
         cuts = [len(text) * i // parts for i in range(parts + 1)]
@@ -85,8 +96,9 @@ class TreeEncoder:
     def _learn(self, words: set[str]) -> None:
         """Encode the words that aren't remembered, side by side."""
         known = self.known
-        if len(known) > REMEMBERED:
+        if self.size > REMEMBERED:
             self.known = known = {word: known[word] for word in words if word in known}
+            self.size = sum(ENTRY + len(word) + len(ids) for word, ids in known.items())
         plain, other = {}, []
         for word in words:
             if word not in known:
@@ -101,48 +113,57 @@ class TreeEncoder:
         for some in (stems, other):
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
                 known[word] = np.array(found.ids, "<u4").tobytes()
+                self.size += ENTRY + len(word) + len(known[word])
         for word, (stem, mark) in plain.items():
             known[word] = known[stem] + mark
+            self.size += ENTRY + len(word) + len(known[word])
 
-    def _joined(self, tree: list[list[str]]) -> list[str]:
+    def _joined(self, tree: list[list[str]]) -> list[str | Stretch]:
         while len(tree) > 1:
             tree = [self._join(a, b) for a, b in zip(tree[::2], tree[1::2], strict=True)]
         return tree[0]
 
-    def _join(self, left: list[str], right: list[str]) -> list[str]:
+    def _join(self, left: list[str | Stretch], right: list[str | Stretch]) -> list[str | Stretch]:
         """The words of two neighbouring texts; those around the cut are encoded anew."""
-        middle = left[-1] + right[0]
-        if len(middle) > self.leaf // 4:
-            self.known[middle] = self._join_unbroken(left[-1], right[0])
-            return [*left[:-1], middle, *right[1:]]
-        reach = 1
+        sides = left[-1], right[0]
+        if any(isinstance(side, Stretch) for side in sides) or len(sides[0]) + len(sides[1]) > self.leaf // 4:
+            return [*left[:-1], self._join_unbroken(*map(self._stretch, sides)), *right[1:]]
+        middle, reach = "".join(sides), 1
         while True:
             before, after = left[-1 - reach : -1], right[1 : 1 + reach]
-            ids = self._ids(" ".join([*before, middle, *after]))
-            head, tail = (b"".join(map(self.known.__getitem__, side)) for side in (before, after))
+            ids = self._ids(" ".join(word.text if isinstance(word, Stretch) else word for word in (*before, middle, *after)))
+            head, tail = (b"".join(map(self._encoded, side)) for side in (before, after))
             if len(ids) >= len(head) + len(tail) and ids.startswith(head) and ids.endswith(tail):
                 self.known[middle] = ids[len(head) : len(ids) - len(tail)]
+                self.size += ENTRY + len(middle) + len(self.known[middle])
                 return [*left[:-1], middle, *right[1:]]
             if reach > len(left) + len(right):
                 raise ValueError("a token of this tokenizer spans a blank")
             reach *= 2
 
-    def _join_unbroken(self, left: str, right: str) -> bytes:
-        """The ids of two long stretches without a blank, put together.
+    def _stretch(self, word: str | Stretch) -> Stretch:
+        return word if isinstance(word, Stretch) else Stretch(word, self._spans(word, 0))
+
+    def _join_unbroken(self, left: Stretch, right: Stretch) -> Stretch:
+        """Two stretches put together; only a window around the cut is encoded.
 
         A token that one side and the window have at the same place, with the same neighbouring
         cuts, is where both encodings meet: merges never reach across a token's ends.
         """
-        text, cut = left + right, len(left)
-        a, b = self._spans(left, 0), self._spans(right, cut)
+        text, cut = left.text + right.text, len(left.text)
+        a, b = left.spans, Spans(right.spans.ids, right.spans.starts + cut, right.spans.ends + cut)
         reach = 64
         while True:
             low, high = max(0, cut - reach), min(len(text), cut + reach)
             window = self._spans(text[low:high], low)
-            i, j = _meeting(a, window, 0) if low else (0, 0)
-            k, m = _meeting(b, window, -1) if high < len(text) else (len(b.ids), len(window.ids))
+            # Only the sides' tokens within the window can be met.
+            first, last = int(np.searchsorted(a.ends, low, "right")), int(np.searchsorted(b.starts, high, "left"))
+            i, j = _meeting(a.part(first, None), window, 0) if low else (0, 0)
+            k, m = _meeting(b.part(None, last), window, -1) if high < len(text) else (len(b.ids), len(window.ids))
             if min(i, j, k, m) >= 0 and j <= m:
-                return np.concatenate([a.ids[:i], window.ids[j:m], b.ids[k:]]).tobytes()
+                i += first if low else 0
+                parts = (a.part(None, i), window.part(j, m), b.part(k, None))
+                return Stretch(text, Spans(*(np.concatenate(values) for values in zip(*parts, strict=True))))
             reach *= 2
 
     def _spans(self, text: str, offset: int) -> Spans:

@@ -56,8 +56,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 def similar_links(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the components of similar documents."""
-    spark = docs.sparkSession
-    shards = shard_count(spark)
+    shards = shard_count(docs)
     exchanged = docs.where("doc_id is not null").mapInArrow(
         lambda batches: _by_shingle(batches, width, shards),
         "shard int, hashes binary, docs binary, counts binary, marks binary",

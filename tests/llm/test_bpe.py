@@ -46,6 +46,25 @@ def test_long_text_without_blanks(definition):
         assert np.frombuffer(ids, "<u4").tolist() == in_one_go(whole, text)[0]
 
 
+def test_only_windows_of_long_stretches_are_encoded_again(definition, monkeypatch):
+    pick = np.random.default_rng(4)
+    text = "".join(pick.choice(["the", "ing", "a", "é", "q", "tion"], 60_000))
+    encoder, seen = TreeEncoder(definition), []
+    spans = encoder._spans
+    monkeypatch.setattr(encoder, "_spans", lambda part, offset: seen.append(len(part)) or spans(part, offset))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == in_one_go(Tokenizer.from_str(definition), text)[0]
+    assert sum(seen) < 1.5 * len(text)
+    assert max(map(len, encoder.known)) <= encoder.leaf
+
+
+def test_remembered_words_are_bounded_in_bytes(definition, monkeypatch):
+    monkeypatch.setattr("seriesbay.llm.bpe.REMEMBERED", 50_000)
+    encoder = TreeEncoder(definition)
+    for part in range(20):
+        encoder.encode([" ".join(f"word{part}x{i}" for i in range(100))])
+        assert sum(len(word) + len(ids) for word, ids in encoder.known.items()) < 60_000
+
+
 def test_table_with_null_empty_and_repeated_rows(spark, definition):
     rows = [(1, None, 0), (2, "", 0), (3, "The  one.", 0), (3, "The  one.", 0), (None, "x", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
