@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Bits per key that filters are planned for.
 KEY_BITS = 16
@@ -77,3 +80,19 @@ def may_hold(filters: Filters, keys: np.ndarray, parts: np.ndarray | int) -> np.
 def false_positives(filters: Filters) -> float:
     """About the share of absent keys that the filters let through."""
     return float(np.bitwise_count(filters.blocks).mean() / 64) ** 4
+
+
+def may_be_among(ids: DataFrame, most_bytes: int = 16 << 20) -> Callable[[Column], Column]:
+    """A test whether a column's value may be one of the single column ``ids``.
+
+    It never misses one, so rows that fail it need no join with the ids, and their other columns no
+    shuffle. Both columns must have the same type.
+    """
+    keyed = ids.select(F.xxhash64(ids.columns[0]).alias("key"), F.lit(0).alias("part"))
+    shared = ids.sparkSession.sparkContext.broadcast(built_filters(keyed, most_bytes))
+
+    @F.pandas_udf("boolean")
+    def held(keys: pd.Series) -> pd.Series:
+        return pd.Series(may_hold(shared.value, keys.to_numpy().view(np.uint64), 0))
+
+    return lambda column: held(F.xxhash64(column))
