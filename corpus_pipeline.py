@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesbay.llm.bloom import may_be_among
 from seriesbay.llm.bpe import encoded_documents, tokenizer_definition
 from seriesbay.llm.decontaminate import find_leaks
 from seriesbay.llm.jaccard_join import similar_documents
@@ -33,6 +34,13 @@ def _with_own_ids(docs: DataFrame) -> DataFrame:
     return found.withColumn("_own_id", F.when(F.col("_found"), own).otherwise(F.col("doc_id").cast("long"))).drop("_again", "_found")
 
 
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` whose ``_own_id`` isn't in the one column of ``gone``. Only texts that may go are joined."""
+    gone = checkpointed(gone.toDF("_own_id").distinct())
+    some = may_be_among(gone)(F.col("_own_id"))
+    return rows.where(~some).unionByName(rows.where(some).join(gone, "_own_id", "left_anti").select(rows.columns))
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose language can be told; texts without a letter and doubtful ones go.
 
@@ -53,8 +61,7 @@ def one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """
     rows = _with_own_ids(docs)
     found = similar_documents(rows.select(F.col("_own_id").alias("doc_id"), "text"))
-    others = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_own_id")).distinct()
-    return rows.join(others, "_own_id", "left_anti").select(docs.columns)
+    return _without(rows, found.where("doc_id <> component_id").select("doc_id")).select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     rows = _with_own_ids(docs)
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
     leaks = find_leaks(rows.select(F.col("_own_id").alias("doc_id"), "text"), benchmark)
-    return rows.join(leaks.select(F.col("doc_id").alias("_own_id")).distinct(), "_own_id", "left_anti").select(docs.columns)
+    return _without(rows, leaks.select("doc_id")).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
