@@ -6,7 +6,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +90,8 @@ def may_be_among(ids: DataFrame, most_bytes: int = 16 << 20) -> Callable[[Column
     keyed = ids.select(F.xxhash64(ids.columns[0]).alias("key"), F.lit(0).alias("part"))
     shared = ids.sparkSession.sparkContext.broadcast(built_filters(keyed, most_bytes))
 
-    @F.pandas_udf("boolean")
-    def held(keys: pd.Series) -> pd.Series:
-        return pd.Series(may_hold(shared.value, keys.to_numpy().view(np.uint64), 0))
+    @F.arrow_udf("boolean")
+    def held(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(shared.value, keys.to_numpy().view(np.uint64), 0))
 
     return lambda column: held(F.xxhash64(column))

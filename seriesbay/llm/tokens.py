@@ -62,6 +62,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
+        # Tasks of later stages run in the same process, so what a batch took goes back.
+        pa.default_memory_pool().release_unused()
 
 
 def lowered(data: np.ndarray) -> np.ndarray:
