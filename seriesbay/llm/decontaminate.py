@@ -2,7 +2,8 @@
 
 Texts are made into templates: each number, each capitalised word and each unit behind a number
 becomes a placeholder of its type. Equal runs of template words are found by a hash join of all
-runs; items shorter than a run are looked up whole and with their own values. A match is then
+runs; runs of placeholders alone, and items shorter than a run, are looked up with their own
+values. Each letter of a script without blanks counts as a word. A match is then
 compared word by word at its place, and the values that fill the placeholders must change
 consistently: equal values stay equal and different ones different. Only DataFrame functions are
 used.
@@ -29,9 +30,16 @@ UNITS = (
 ).split()
 
 
+#: Letters of scripts that put no blanks between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+
+
 def _plain(text: Column) -> Column:
-    """The text without punctuation."""
-    return F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[^\p{L}\p{M}\p{N}\s]+", ""))
+    """The text without punctuation, with blanks between words."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    spaced = F.regexp_replace(F.regexp_replace(text, r"[\p{Z}\x{85}]", " "), rf"([{UNSPACED}]\p{{M}}*)", " $1 ")
+    text = F.when(text.rlike(rf"[\p{{Z}}\x{{85}}{UNSPACED}&&[^ ]]"), spaced).otherwise(text)
+    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\s]+", ""))
 
 
 def _words(plain: Column) -> Column:
@@ -46,10 +54,23 @@ def _template(plain: Column) -> Column:
     return _words(F.lower(F.regexp_replace(slots, r"(?<!\S)\p{Lu}\S*", "@")))
 
 
-def _runs(words: Column, size: int) -> Column:
-    """Place and hash of every run of ``size`` words."""
+def _runs(words: Column, size: int, hashed=None) -> Column:
+    """Place and hash of every run of ``size`` words; ``hashed`` gives the words to hash for the run at a place."""
     places = F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(F.slice(words, i + 1, size)).alias("run")))
+    hashed = hashed or (lambda i: F.slice(words, i + 1, size))
+    return F.transform(places, lambda i: F.struct(i.alias("place"), F.xxhash64(hashed(i)).alias("run")))
+
+
+def _is_slot(word: Column) -> Column:
+    return word.isin("#", "%", "@")
+
+
+def _template_runs(template: Column, words: Column) -> Column:
+    """Runs of template words. Any values would fit a run of placeholders alone, so it stands for its own words."""
+    run = lambda i: F.slice(template, i + 1, RUN)
+    own = lambda i: F.when(F.forall(run(i), _is_slot), F.transform(F.slice(words, i + 1, RUN), F.lower)).otherwise(run(i))
+    some = F.array_join(template, " ").rlike(rf"(?:[#%@] ){{{RUN - 1}}}[#%@]")
+    return F.when(some, _runs(template, RUN, own)).otherwise(_runs(template, RUN))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -73,11 +94,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     )
     # At most one size for each number below a run's.
     short = sorted(row["length"] for row in items.where(F.col("length") < RUN).select("length").distinct().collect())
-    its_runs = F.when(F.col("length") < RUN, F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("item").alias("run")))).otherwise(_runs(F.col("item_template"), RUN))
+    its_runs = F.when(F.col("length") < RUN, F.array(F.struct(F.lit(0).alias("place"), F.xxhash64("item").alias("run")))).otherwise(_template_runs(F.col("item_template"), F.col("item")))
     every = items.select("item_id", "item_text", "length", F.inline(its_runs).alias("item_place", "run"))
     plain = docs.select("doc_id", "doc_text", _plain(F.col("text")).alias("plain"))
-    parts = plain.select("doc_id", "doc_text", _template(F.col("plain")).alias("template"), *([_words(F.col("plain")).alias("words")] if short else []))
-    runs = parts.select("doc_id", "doc_text", F.inline(F.concat(_runs(F.col("template"), RUN), *(_runs(F.col("words"), size) for size in short))))
+    parts = plain.select("doc_id", "doc_text", _template(F.col("plain")).alias("template"), _words(F.col("plain")).alias("words"))
+    runs = parts.select("doc_id", "doc_text", F.inline(F.concat(_template_runs(F.col("template"), F.col("words")), *(_runs(F.col("words"), size) for size in short))))
     hit = F.struct("item_id", "item_text", "length", (F.col("place") - F.col("item_place")).alias("shift"))
     met = runs.join(every, "run").groupBy("doc_id", "doc_text").agg(F.collect_set(hit).alias("hits"))
     # Written first, so that the join back to the texts is planned by its true size.
@@ -108,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
         texts.select("doc_id", "doc_text", F.inline(F.transform("hits", placed))).join(items, ["item_id", "item_text"])
         .select(*key, "shift", F.filter(both, lambda w: w["old_slot"] == w["new_slot"]).alias("same"))
     )
-    is_slot = lambda w: w["old_slot"].isin("#", "%", "@")
+    is_slot = lambda w: _is_slot(w["old_slot"])
     slots = same.withColumn("slots", F.array_distinct(F.transform(F.filter("same", is_slot), lambda w: F.struct(w["old"].alias("old"), w["new"].alias("new")))))
     distinct = lambda name: F.size(F.array_distinct(F.col("slots")[name]))
     consistent = slots.where((distinct("old") == F.size("slots")) & (distinct("new") == F.size("slots")))

@@ -55,3 +55,20 @@ def test_tables_of_numbers_and_names_hold_no_item(spark):
     numbers, names = " ".join(map(str, range(1000, 1400))), " ".join(filler(5, 400).upper().split())
     docs = spark.createDataFrame([(1, numbers), (2, names), (3, f"{filler(6, 9)} 6 7 8 9 10 {filler(7, 9)}")] + [(3, f"{filler(6, 9)} 6 7 8 9 10 {filler(7, 9)}")] * 4, "doc_id long, text string")
     assert find_leaks(docs, items).collect() == []
+
+
+def test_odd_blanks_and_scripts_without_blanks(spark):
+    # A made-up question in Japanese, inside a longer text.
+    question = "\u65e5\u672c\u3067\u4e00\u756a\u9ad8\u3044\u5c71\u306e\u540d\u524d\u306f\u4f55\u3067\u3059\u304b\u3002"
+    items = spark.createDataFrame([(1, ITEMS[1][1]), (2, question)], "item_id int, text string")
+    texts = [ITEMS[1][1].replace(" ", "\u00a0"), ITEMS[1][1].replace(" ", "\u2003"), f"\u6771\u4eac\u306b\u884c\u304f{question}\u306f\u3044", "\u6771\u4eac\u306b\u884c\u304f" * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(0, 1), (1, 1), (2, 2)}
+
+
+def test_runs_of_names_are_matched_by_their_values(spark):
+    names = "Ann Bob Cleo Dan Eve Finn"
+    items = spark.createDataFrame([(i, f"{filler(i, 5)} {names} {filler(-i, 4)}") for i in range(1, 51)] + [(99, names)], "item_id int, text string")
+    docs = spark.createDataFrame([(1, filler(5, 8000).upper()), (2, f"{filler(6, 20)} {names} {filler(7, 20)}")], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect() if r.item_id == 99} == {(2, 99)}
+    assert all(r.doc_id == 2 for r in find_leaks(docs, items).collect())
