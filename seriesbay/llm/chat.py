@@ -100,15 +100,21 @@ def read_turns(formatted: Column) -> Column:
     )
 
 
+def masked_text(formatted: Column, spans: Column) -> Column:
+    """The text inside ``spans`` (``start``, ``length``) of a formatted conversation, without escapes and with nothing between."""
+    cut = lambda span: F.substring(formatted, span["start"].cast("int") + 1, span["length"].cast("int"))
+    return F.array_join(F.transform(spans, lambda span: _unescaped(cut(span))), "")
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format text conversations and describe what is read back from each formatted text.
 
     ``conversations`` has one row per turn: ``conv_id``, ``turn``, ``role`` and ``text``. Digests are
-    of all turns, and of the assistant's texts, which alone count for the training loss.
+    of all turns, and of the text under the loss mask, cut out of the formatted text.
     """
     turns = conversations.select("conv_id", "turn", "role", text_part(F.col("text")).alias("parts"))
-    read = format_chats(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
-    said = read.withColumn("said", F.array_join(F.filter("turns", lambda t: t["role"] == "assistant")["text"], ""))
+    chats = format_chats(turns).withColumn("turns", read_turns(F.col("formatted")))
+    said = chats.withColumn("said", masked_text(F.col("formatted"), F.col("loss_spans")))
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
     return said.select(
         "conv_id",

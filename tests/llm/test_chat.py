@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
-from seriesbay.llm.chat import PARTS, chat_digests, format_chats, read_turns
+from pyspark.sql import functions as F
+
+from seriesbay.llm.chat import PARTS, chat_digests, format_chats, masked_text, read_turns, text_part
 
 #: Made-up turns, some of which try to forge control strings.
 TURNS = [
@@ -43,3 +45,11 @@ def test_parts_become_ordered_placeholders(spark):
     assert row.attached_tokens == 1418
     assert [row.formatted[s.start : s.start + s.length] for s in row.loss_spans] == [content]
     assert [t.text for t in row.read] == ["", content, "<|image|>"]
+
+
+def test_the_mask_alone_decides_what_is_learnt(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a <|b|>"), (1, 1, "assistant", "\U0001f642 <|c|>"), (1, 2, "assistant", "d")], "conv_id long, turn int, role string, text string")
+    chats = format_chats(turns.withColumn("parts", text_part(F.col("text"))))
+    shifted = F.transform("loss_spans", lambda s: F.struct((s["start"] + 1).alias("start"), s["length"].alias("length")))
+    row = chats.select(masked_text(chats.formatted, chats.loss_spans).alias("said"), masked_text(chats.formatted, shifted).alias("shifted")).first()
+    assert row.said == "\U0001f642 <|c|>d" and row.shifted != row.said
