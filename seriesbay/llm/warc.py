@@ -22,8 +22,9 @@ from seriesbay.session import work_dir
 from seriesbay.sources.tables import table_path, write_and_reload
 
 END = "\r\n\r\n"
-#: Records in one file; archives are read whole, one per task.
-FILE_RECORDS = 2_000
+#: Payload bytes up to which pages are written together, and how many records then make a file.
+#: Archives are read whole, one per task, so files of large pages hold fewer.
+FILE_RECORDS = {1 << 16: 2_000, 1 << 22: 32, 1 << 31: 1}
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r?\n")
 _RECORDS = (
@@ -72,9 +73,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
         F.lit("\r\n"),
     )
     records = pages.join(repeats, ["page_id", "digest"], "left").withColumn("block", block)
-    records.select(F.concat(head.cast("binary"), "block").cast("string").alias("value")).write.options(
-        lineSep=END, compression="none", maxRecordsPerFile=FILE_RECORDS
-    ).text(folder)
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    least = -1
+    for most, count in FILE_RECORDS.items():
+        if least < largest or least < 0:
+            some = records if least < 0 and largest <= most else records.where((F.octet_length("html") > least) & (F.octet_length("html") <= most))
+            some.select(F.concat(head.cast("binary"), "block").cast("string").alias("value")).write.mode("append" if least >= 0 else "error").options(
+                lineSep=END, compression="none", maxRecordsPerFile=count
+            ).text(folder)
+        least = most
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +118,12 @@ def _batch(rows: list[dict], names: list[str], types: dict) -> pa.RecordBatch:
 
 def salvage(archive: bytes) -> Iterator[dict]:
     """Records of an archive in order, and a ``problem`` for every gap between whole ones."""
-    if not archive.startswith(_MEMBER):
+    start, offset, held = archive.find(_MEMBER), 0, b""
+    if start < 0 or start > 0 and _VERSION.search(archive):
         yield from _records(archive, 0)
         return
-    start, offset, held = 0, 0, b""
+    if start:
+        yield {"offset": 0, "length": start, "problem": "damaged compressed member"}
     while start < len(archive):
         data, end = _member(archive, start)
         held += data

@@ -63,3 +63,20 @@ def test_a_damaged_byte_in_a_written_archive_costs_one_record(spark, scratch):
     rows = list(salvage(bytes(archive)))
     assert len({r["record_id"] for r in rows if "problem" not in r}) == 19
     assert sum("problem" in r for r in rows) == 1
+
+
+def test_a_damaged_first_byte_costs_one_compressed_record():
+    # Deliberately corrupted.
+    archive = b"\0" + b"".join(gzip.compress(record(i)) for i in range(5))[1:]
+    rows = list(salvage(archive))
+    assert [r["record_id"] for r in rows if "problem" not in r] == ["1", "2", "3", "4"]
+    assert [(r["offset"], r["length"]) for r in rows if "problem" in r] == [(0, len(gzip.compress(record(0))))]
+
+
+def test_large_pages_are_written_to_files_of_their_own(spark, scratch):
+    sizes = {1: 10, 2: 70_000, 3: 5_000_000, 4: 4_500_000, 5: 20}
+    pages = spark.createDataFrame([(i, "u", str(i) * size) for i, size in sizes.items()], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{scratch}/archives")
+    found = read_archives(spark, f"{scratch}/archives").select("file", "record_id", "payload_bytes", "problem").collect()
+    assert {r.record_id: r.payload_bytes for r in found} == {f"<urn:page:{i}>": size for i, size in sizes.items()}
+    assert len({r.file for r in found}) == 4 and all(r.problem is None for r in found)
