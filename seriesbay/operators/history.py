@@ -6,9 +6,12 @@ a series then hold at most one row per calendar day, however often its history w
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesbay.functions.calendar import utc_date
 from seriesbay.functions.changes import change_abs, change_pct
 from seriesbay.functions.conform import clean_series_id
 from seriesbay.functions.text import strip_ws
@@ -109,12 +112,8 @@ def series_gaps(dim_series: DataFrame, facts: DataFrame, archive: DataFrame) ->
     ).where(F.col("missing_periods") > 0)
 
 
-def revision_history(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
-    """Every value that accepted loads gave an observation, with the loads that set and replaced it.
-
-    A load counts with its last delivered value of a key, so a key has at most one row per load
-    when its values are put in order. A load that repeats the value before starts no version.
-    """
+def _accepted_values(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """Per accepted load and key, the last value delivered: load_id, KEY, ingest_seq, value and received_at."""
     complete = F.col("series_id").isNotNull() & F.col("date_id").isNotNull() & F.col("value").isNotNull()
     place = F.when(complete, F.col("ingest_seq"))
     # Used for the verdicts and for the values, so it is computed once.
@@ -127,7 +126,16 @@ def revision_history(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
         )
     )
     accepted = verdicts_from_summary(summary, dim_series).where(F.col("status") == "accepted").select("load_id")
-    values = summary.where(F.col("ingest_seq").isNotNull()).join(accepted, "load_id", "left_semi")
+    return summary.where(F.col("ingest_seq").isNotNull()).join(accepted, "load_id", "left_semi")
+
+
+def revision_history(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
+    """Every value that accepted loads gave an observation, with the loads that set and replaced it.
+
+    A load counts with its last delivered value of a key, so a key has at most one row per load
+    when its values are put in order. A load that repeats the value before starts no version.
+    """
+    values = _accepted_values(batches, dim_series)
     in_order = Window.partitionBy(*KEY).orderBy("ingest_seq")
     changed = ~F.col("value").eqNullSafe(F.col("before"))
     versions = values.withColumn("before", F.lag("value").over(in_order)).where(changed)
@@ -140,3 +148,60 @@ def revision_history(batches: DataFrame, dim_series: DataFrame) -> DataFrame:
         F.lead("load_id").over(in_order).alias("replaced_by"),
         change_abs(F.col("value"), F.col("before")).alias("revision"),
     )
+
+
+def point_in_time_panel(batches: DataFrame, dim_series: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """What was known of each series at every month end from ``first`` to ``last``, two month starts.
+
+    A snapshot knows the accepted loads received in or before its month; of a key's known values the
+    one delivered last counts, even if another arrived later. ``final_value`` is what all loads say.
+    A key keeps one value per month of receipt, so its history stays short however often it is sent.
+    """
+    received = F.trunc(utc_date(F.col("received_at")), "month")
+    after = F.add_months(F.lit(last), 1)
+    # Loads received before the first snapshot count from there on, those after the last one only for the final value.
+    month = F.when(received > last, after).when(received < first, F.lit(first)).otherwise(F.coalesce(received, after))
+    given = _accepted_values(batches, dim_series).groupBy(*KEY, month.alias("month")).agg(F.max(F.struct("ingest_seq", "value")).alias("newest"))
+    keys = checkpointed(
+        given.groupBy(*KEY).agg(
+            F.min("month").alias("since"), F.max("newest").alias("final"), F.collect_list(F.struct("month", "newest")).alias("versions")
+        )
+    )
+    started = keys.where(F.col("since") <= last).groupBy("series_id", "since").agg(F.count(F.lit(1)).alias("keys"), F.max("date_id").alias("date_id"))
+    snapshots = F.explode(F.sequence("since", F.lit(last), F.expr("interval 1 month"))).alias("month")
+    panel = started.select("series_id", "keys", "date_id", snapshots).groupBy("series_id", "month").agg(
+        F.sum("keys").alias("known_keys"), F.max("date_id").alias("date_id")
+    )
+    known = F.filter("versions", lambda v: v["month"] <= F.col("panel.month"))
+    latest = F.array_max(F.transform(known, lambda v: v["newest"]))["value"]
+    return panel.alias("panel").join(keys, KEY).select(
+        F.last_day("panel.month").alias("snapshot"),
+        "series_id",
+        "known_keys",
+        F.col("date_id").alias("latest_date"),
+        latest.alias("latest_value"),
+        F.col("final.value").alias("final_value"),
+        change_abs(F.col("final.value"), latest).alias("revision"),
+    )
+
+
+def spikes(facts: DataFrame, times: int = 5) -> DataFrame:
+    """Values that jump away from both neighbours by more than ``2 * times`` the series' median change.
+
+    All comparisons are between decimals: the distance is held against ``times`` the sum of the middle
+    two changes. Every window is over a series, so the facts are shuffled once for all of them.
+    """
+    series = Window.partitionBy("series_id")
+    by_date = series.orderBy("date_id")
+    rows = _stored_values(facts).select(
+        *KEY, "value", F.lag("value").over(by_date).alias("prev_value"), F.lead("value").over(by_date).alias("next_value")
+    ).withColumn("change", F.abs(F.col("value") - F.col("prev_value")))
+    ranked = rows.select("*", F.row_number().over(series.orderBy(F.col("change").asc_nulls_last())).alias("place"), F.count("change").over(series).alias("changes"))
+    at = lambda place: F.max(F.when(F.col("place") == place, F.col("change"))).over(series)
+    middle = ranked.withColumn("middle", at(F.floor((F.col("changes") + 1) / 2)) + at(F.floor(F.col("changes") / 2) + 1))
+    value, before, behind = (F.col(name) for name in ("value", "prev_value", "next_value"))
+    distance = F.least(F.abs(value - before), F.abs(value - behind))
+    typical = F.col("middle").cast("double") / 2
+    return middle.where(
+        (((value > before) & (value > behind)) | ((value < before) & (value < behind))) & (distance > F.col("middle") * F.lit(times))
+    ).select(*KEY, "value", "prev_value", "next_value", typical.alias("typical_change"), F.try_divide(distance.cast("double"), typical).alias("ratio"))

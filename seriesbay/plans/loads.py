@@ -26,6 +26,8 @@ from seriesbay.sources.tables import read_table, read_tables, write_and_reload
 
 log = logging.getLogger(__name__)
 
+# First and last month whose end has a snapshot of what was known.
+SNAPSHOTS = (dt.date(2025, 1, 1), dt.date(2026, 12, 1))
 # Load time stamped by a one-off upsert whose rows carry no receipt time of their own.
 UPSERT_RUN_TS = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -191,6 +193,12 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.revision_history(b, dim_series)
 
 
+def point_in_time_panel(spark: SparkSession, tables_dir: str, first: dt.date = SNAPSHOTS[0], last: dt.date = SNAPSHOTS[1]) -> DataFrame:
+    """Each series as it was known at past month ends, so that models can be tested without later revisions."""
+    b, dim_series = read_tables(spark, tables_dir, "observation_batches", "dim_series")
+    return history.point_in_time_panel(b, dim_series, first, last)
+
+
 def load_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rejected load: why it was rejected (oversized values, unknown series codes)."""
     b, dim_series = read_tables(spark, tables_dir, "observation_batches", "dim_series")

@@ -172,6 +172,11 @@ def series_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.series_gaps(dim_series, facts, archive)
 
 
+def spike_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single observations that jump far beyond their series' usual change and straight back."""
+    return history.spikes(_facts(spark, tables_dir))
+
+
 def key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate keys, null keys and missing required attributes in the warehouse tables."""
     dim_series, dim_date, facts = read_tables(spark, tables_dir, "dim_series", "dim_date", "fact_observation")
