@@ -30,15 +30,18 @@ UNITS = (
 ).split()
 
 
-#: Letters of scripts that put no blanks between words.
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+#: Blanks other than the usual one, and the letters of scripts that put none between words (Thai, Lao, Burmese,
+#: Khmer, Japanese and Chinese), as ranges, since looking up each character's script takes far longer.
+BLANKS = r"\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
 
 
 def _plain(text: Column) -> Column:
     """The text without punctuation, with blanks between words."""
     text = F.coalesce(text.cast("string"), F.lit(""))
-    spaced = F.regexp_replace(F.regexp_replace(text, r"[\p{Z}\x{85}]", " "), rf"([{UNSPACED}]\p{{M}}*)", " $1 ")
-    text = F.when(text.rlike(rf"[\p{{Z}}\x{{85}}{UNSPACED}&&[^ ]]"), spaced).otherwise(text)
+    spaced = F.regexp_replace(F.regexp_replace(text, f"[{BLANKS}]", " "), rf"([{UNSPACED}]\p{{M}}*)", " $1 ")
+    # Texts of single bytes alone hold none of these.
+    text = F.when((F.octet_length(text) > F.char_length(text)) & text.rlike(f"[{BLANKS}{UNSPACED}]"), spaced).otherwise(text)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\s]+", ""))
 
 
