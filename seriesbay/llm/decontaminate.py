@@ -40,8 +40,9 @@ def _plain(text: Column) -> Column:
     """The text without punctuation, with blanks between words."""
     text = F.coalesce(text.cast("string"), F.lit(""))
     spaced = F.regexp_replace(F.regexp_replace(text, f"[{BLANKS}]", " "), rf"([{UNSPACED}]\p{{M}}*)", " $1 ")
-    # Texts of single bytes alone hold none of these.
-    text = F.when((F.octet_length(text) > F.char_length(text)) & text.rlike(f"[{BLANKS}{UNSPACED}]"), spaced).otherwise(text)
+    # Most texts hold none of these, which their size or a test of three ranges tells sooner than all ranges do.
+    some = (F.octet_length(text) > F.char_length(text)) & text.rlike(r"[\x{85}\x{A0}\x{E00}-\x{10FFFF}]")
+    text = F.when(some & text.rlike(f"[{BLANKS}{UNSPACED}]"), spaced).otherwise(text)
     return F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}\s]+", ""))
 
 
