@@ -48,6 +48,20 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, group):
     assert sorted(tuple(r) for r in found.collect()) == expected(rows)
 
 
+def test_links_across_many_cells_are_found(spark, monkeypatch):
+    monkeypatch.setattr(module, "CELL", 1)
+    random = np.random.default_rng(3)
+    rows = []
+    for _ in range(400):
+        # Made-up pairs just within the limit, with their differences spread over all numbers.
+        one, other = random.standard_normal((2, 16))
+        one /= np.linalg.norm(one)
+        other -= (other @ one) * one
+        rows += [one.tolist(), (0.951 * one + (1 - 0.951**2) ** 0.5 * other / np.linalg.norm(other)).tolist()]
+    found = near_vectors(spark.createDataFrame([(i, row, "") for i, row in enumerate(rows)], SCHEMA))
+    assert sorted(tuple(r) for r in found.collect()) == expected([(i, np.float32(row).tolist()) for i, row in enumerate(rows)])
+
+
 def test_repeated_rows_and_empty_table(spark):
     vector = [1.0, 2.0]
     rows = [(1, vector, ""), (1, vector, ""), (2, vector, "")]
