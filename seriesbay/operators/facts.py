@@ -26,8 +26,13 @@ def _winner() -> Column:
 
 
 def repair_fact_keys(facts: DataFrame) -> DataFrame:
-    """One row per (series_id, date_id): the row with the latest fetched_at, then larger value."""
-    return facts.groupBy(*KEY).agg(_winner()).select(
+    """One row per (series_id, date_id): the row with the latest fetched_at, then larger value.
+
+    Rows are dealt out by their content before copies combine. The tasks that combine them sort
+    their rows, and a task that reads a large file would otherwise sort all of it.
+    """
+    dealt = facts.select(*KEY, "value", "release_date", "fetched_at").repartition(F.xxhash64(*KEY, "value", "fetched_at"))
+    return dealt.groupBy(*KEY).agg(_winner()).select(
         *KEY,
         F.col("_w.value").alias("value"),
         F.col("_w.release_date").alias("release_date"),

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from seriesbay.operators import batches, facts, quality, reporting, warehouse
+from seriesbay.operators import batches, facts, feeds, quality, reporting, warehouse
 from seriesbay.schemas import DIM_DATE, DIM_SERIES, FACT_OBSERVATION, OBSERVATION_BATCHES, SERIES_CATALOG
 from seriesbay.sources.tables import read_table
 
@@ -208,6 +208,15 @@ def test_plans_stay_in_the_jvm_and_limit_before_shuffle(spark, sf001):
         assert "PythonUDF" not in text and "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_tasks_neither_sort_whole_files_nor_hold_all_requests(spark, sf001):
+    stored, requests = (read_table(spark, sf001, name) for name in ("fact_observation", "feed_requests"))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString().splitlines()
+    # Plans list the last step first: rows are dealt out between the scan and the first sort.
+    steps = plan(facts.repair_fact_keys(stored))
+    assert "Exchange" in "".join(steps[max(i for i, step in enumerate(steps) if " Sort " in step) :])
+    assert not any("BroadcastHashJoin" in step and "year" in step for step in plan(feeds.series_extract(requests, stored)))
+
+
 def test_pinned_columns_keep_every_row(spark):
     from pyspark.sql import functions as F
 
