@@ -217,6 +217,11 @@ def test_tasks_neither_sort_whole_files_nor_hold_all_requests(spark, sf001):
     assert not any("BroadcastHashJoin" in step and "year" in step for step in plan(feeds.series_extract(requests, stored)))
 
 
+def test_rows_of_a_request_are_sorted_once(spark, sf001):
+    rows = feeds.chosen_rows(feeds.profile_attempts(read_table(spark, sf001, "feed_payloads")))
+    assert rows._jdf.queryExecution().executedPlan().toString().count(" Sort ") == 1
+
+
 def test_pinned_columns_keep_every_row(spark):
     from pyspark.sql import functions as F
 
