@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with the columns
 of ``documents``; the last one returns their token ids. ``run`` applies the stages in order and writes
 each one's result as a table in the shared work folder, so a lost executor costs no finished stage.
+The stages limit how many texts the session hands to Python workers at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ from seriesbay.llm.decontaminate import find_leaks
 from seriesbay.llm.jaccard_join import similar_documents
 from seriesbay.llm.language import in_known_languages, learn_languages, vocabulary_pieces
 from seriesbay.llm.passages import repeated_passages, without_passages
-from seriesbay.session import checkpointed, work_dir
+from seriesbay.session import checkpointed, limit_text_batches, work_dir
 from seriesbay.sources.tables import table_path, write_and_reload
 
 
@@ -88,12 +92,24 @@ def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return encoded_documents(docs, tokenizer_definition()).select("doc_id", "ids")
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        limit_text_batches(spark)
+        return stage(spark, docs, tables_dir)
+
+    return limited
+
+
 STAGES = [
-    ("language", in_known_language),
-    ("similar_documents", one_of_similar),
-    ("repeated_passages", without_repeated_passages),
-    ("benchmark", without_benchmark),
-    ("tokens", encoded),
+    ("language", _in_small_batches(in_known_language)),
+    ("similar_documents", _in_small_batches(one_of_similar)),
+    ("repeated_passages", _in_small_batches(without_repeated_passages)),
+    ("benchmark", _in_small_batches(without_benchmark)),
+    ("tokens", _in_small_batches(encoded)),
 ]
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
+from seriesbay.session import limit_text_batches
 
 
 def made_up(seed: int, words: int) -> str:
@@ -58,3 +61,19 @@ def test_an_empty_table_passes_all_stages(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(1, "an item")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_stages_hand_few_texts_to_a_worker_at_once(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "10000")
+        docs = spark.range(2500).selectExpr("id as doc_id", "cast(null as string) as source", "cast(null as string) as lang", "0L as n_chars", "'a' as text")
+        dict(corpus_pipeline.STAGES)["language"](spark, docs, "")
+        sizes = docs.coalesce(1).mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"rows": [b.num_rows]}) for b in batches), "rows long")
+        assert max(r.rows for r in sizes.collect()) == 1000
+        spark.conf.set(name, "50")
+        limit_text_batches(spark)
+        assert spark.conf.get(name) == "50"
+    finally:
+        spark.conf.set(name, before)
