@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesbay.llm.tokens import slices
+from seriesbay.llm.tokens import release_memory, slices
 from seriesbay.sources.tables import table_path
 
 #: Characters of a leaf.
 LEAF = 2048
 #: Bytes of words and their encodings that a task remembers, and what each takes besides.
-REMEMBERED, ENTRY = 64 << 20, 200
+REMEMBERED, ENTRY = 8 << 20, 200
+#: Text bytes encoded at once; their words take some twenty times as much as Python objects.
+ENCODED_BYTES = 1 << 18
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -187,7 +189,9 @@ def _meeting(side: Spans, window: Spans, which: int) -> tuple[int, int]:
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str, leaf: int) -> TreeEncoder:
-    return TreeEncoder(definition, leaf)
+    encoder = TreeEncoder(definition, leaf)
+    release_memory()
+    return encoder
 
 
 def tokenizer_definition(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -208,8 +212,9 @@ def encoded_documents(docs: DataFrame, definition: str, leaf: int = LEAF) -> Dat
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], definition: str, leaf: int) -> Iterator[pa.RecordBatch]:
+    release_memory()
     encoder = _encoder(definition, leaf)
-    for batch in slices(batches):
+    for batch in slices(batches, most=ENCODED_BYTES):
         ids = encoder.encode([text or "" for text in batch.column("text").to_pylist()])
         decoded = pa.array([encoder.decode(found) for found in ids], pa.string())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), decoded], names=["doc_id", "ids", "decoded"])

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from seriesbay.llm.bpe import TreeEncoder, encoded_documents, tokenizer_definition
+from seriesbay.llm.bpe import ENCODED_BYTES, LEAF, TreeEncoder, _encoded, encoded_documents, tokenizer_definition
 
 #: Made-up pieces of text: marks, contractions, accents that combine, special tokens, blanks.
 PIECES = ["the", "Ing", "tion", "é", "é", "'s", "'re", "''", "...", "12", "ß", "Σ", "İ", "日本", "🙂", "👩‍👩‍👧", "<|endoftext|>", "<|", " ", "  ", "\n", "\t", " ", "\x1c", "x"]
@@ -72,3 +73,15 @@ def test_table_with_null_empty_and_repeated_rows(spark, definition):
     found = {(r.doc_id, tuple(np.frombuffer(r.ids, "<u4").tolist()), r.decoded) for r in encoded_documents(docs, definition).collect()}
     assert found == {(d, tuple(in_one_go(whole, t or "")[0]), in_one_go(whole, t or "")[1]) for d, t, _ in rows}
     assert encoded_documents(docs.limit(0), definition).collect() == []
+
+
+def test_a_task_encodes_few_texts_at_once(definition, monkeypatch):
+    sizes = []
+    encode = TreeEncoder.encode
+    monkeypatch.setattr(TreeEncoder, "encode", lambda self, texts: sizes.append(sum(map(len, texts))) or encode(self, texts))
+    texts = ["some words " * 1000] * 100
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(100), "text": texts})
+    found = [row for part in _encoded(iter([batch]), definition, LEAF) for row in part.column("ids").to_pylist()]
+    assert found == encode(TreeEncoder(definition), texts[:1]) * 100
+    assert sum(sizes) == sum(map(len, texts))
+    assert max(sizes) <= ENCODED_BYTES
