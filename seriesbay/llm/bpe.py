@@ -27,9 +27,9 @@ from seriesbay.sources.tables import table_path
 #: Characters of a leaf.
 LEAF = 2048
 #: Bytes of words and their encodings that a task remembers, and what each takes besides.
-REMEMBERED, ENTRY = 8 << 20, 200
-#: Text bytes encoded at once; their words take some twenty times as much as Python objects.
-ENCODED_BYTES = 1 << 18
+REMEMBERED, ENTRY = 32 << 20, 200
+#: Text bytes encoded at once; as Python objects, their words take many times as much.
+ENCODED_BYTES = 512 << 10
 VOCABULARY = "word_bpe_49k.json"
 
 
